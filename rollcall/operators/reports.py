@@ -154,29 +154,36 @@ def approx_distinct_students_per_room(events: DataFrame, sessions: DataFrame, rs
 # ---------------------------------------------------------------- scan times
 
 
-def _scan_side(ev: DataFrame) -> DataFrame:
+def _scan_flags(ev: DataFrame) -> DataFrame:
+    """Flag real (non-zero) scans before the start and after a known end.
+
+    A scan of a session that ends before it starts can be both.
+    """
     real = ~is_zero_time(F.col("scanned_at"))
-    before = real & (F.col("scanned_at") < F.col("started_at"))
-    after = real & F.col("finished_at").isNotNull() & (F.col("scanned_at") > F.col("finished_at"))
-    return ev.withColumn("side", F.when(before, F.lit("before")).when(after, F.lit("after")))
+    return ev.withColumns({
+        "_before": real & (F.col("scanned_at") < F.col("started_at")),
+        "_after": real & F.col("finished_at").isNotNull() & (F.col("scanned_at") > F.col("finished_at")),
+    })
 
 
 def scans_outside_bounds(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    ev = _scan_side(events_with_sessions(events, sessions, "started_at", "finished_at"))
-    minutes = F.when(F.col("side") == "before", seconds_between(F.col("started_at"), F.col("scanned_at"))) \
-        .otherwise(seconds_between(F.col("scanned_at"), F.col("finished_at"))) / F.lit(60.0)
-    return ev.where(F.col("side").isNotNull()).select(
+    """Real scans outside their session; minutes to the nearer broken bound."""
+    ev = _scan_flags(events_with_sessions(events, sessions, "started_at", "finished_at"))
+    early = F.when(F.col("_before"), seconds_between(F.col("started_at"), F.col("scanned_at")))
+    late = F.when(F.col("_after"), seconds_between(F.col("scanned_at"), F.col("finished_at")))
+    return ev.where(F.col("_before") | F.col("_after")).select(
         F.col("id").alias("event_id"), "session_id", "student_id", "scanned_at", "started_at",
-        "finished_at", "side", minutes.alias("minutes_outside"))
+        "finished_at", F.when(F.col("_before"), F.lit("before")).otherwise(F.lit("after")).alias("side"),
+        (F.least(early, late) / F.lit(60.0)).alias("minutes_outside"))
 
 
 def scan_time_quality(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    ev = _scan_side(events_with_sessions(events, sessions, "source", "started_at", "finished_at"))
+    ev = _scan_flags(events_with_sessions(events, sessions, "source", "started_at", "finished_at"))
     agg = ev.groupBy("source").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count(F.when(is_zero_time(F.col("scanned_at")), True)).alias("zero_time"),
-        F.count(F.when(F.col("side") == "before", True)).alias("before_start"),
-        F.count(F.when(F.col("side") == "after", True)).alias("after_end"))
+        F.count_if(is_zero_time(F.col("scanned_at"))).alias("zero_time"),
+        F.count_if(F.col("_before")).alias("before_start"),
+        F.count_if(F.col("_after")).alias("after_end"))
     return agg.withColumn(
         "bad_share", (F.col("zero_time") + F.col("before_start") + F.col("after_end")) / F.col("events"))
 
