@@ -92,3 +92,20 @@ def student_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def deletion_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "deletion_requests")
+
+
+def read_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table as a file stream, new files becoming new micro-batches.
+
+    A table stored as a folder is streamed from that folder; a table stored as
+    one file is streamed from its parent folder, filtered to that file name.
+    """
+    from rollcall.session import is_directory
+
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
