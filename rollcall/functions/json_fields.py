@@ -114,8 +114,8 @@ def time_value(values: Column) -> Column:
     return F.coalesce(last["at"], zero_time())
 
 
-def _scan(element: Column) -> Column:
-    """One scans element as ``(ok, card_uid, scanned_at)``.
+def _general_scan(element: Column) -> Column:
+    """One scans element as ``(ok, card_uid, scanned_at)``, any key case.
 
     A null element is a scan with an empty card and the zero time.
     """
@@ -129,24 +129,79 @@ def _scan(element: Column) -> Column:
                     time_value(times).alias("scanned_at"))
 
 
-def _scan_list(value: Column) -> Column:
-    """One ``scans`` value as ``(ok, scans)``; JSON null gives null scans."""
-    items = F.try_variant_get(value, "$", "array<variant>")
-    parsed = F.transform(items, _scan)
-    ok = F.is_variant_null(value) | (items.isNotNull() & F.forall(parsed, lambda s: s["ok"]))
-    scans = F.transform(parsed, lambda s: F.struct(s["card_uid"].alias("card_uid"),
-                                                   s["scanned_at"].alias("scanned_at")))
-    return F.struct(ok.alias("ok"), scans.alias("scans"))
+def _plain_schemas() -> list[str]:
+    """Element shapes read by direct path lookups: only exact lower-case keys.
 
+    Each of card_uid and scanned_at is absent, text or null; anything else
+    (other key case, other keys, other types) takes the general path.
+    """
+    shapes = ["VOID", "OBJECT<>"]
+    for card in ("STRING", "VOID"):
+        shapes.append(f"OBJECT<card_uid: {card}>")
+        shapes.append(f"OBJECT<scanned_at: {card}>")
+        for at in ("STRING", "VOID"):
+            shapes.append(f"OBJECT<card_uid: {card}, scanned_at: {at}>")
+    return shapes
+
+
+PLAIN_SCAN_SCHEMAS = _plain_schemas()
+
+
+def _scan_lookup(element: Column) -> Column:
+    """Stage 1: classify an element and read a plain one by path."""
+    plain = F.schema_of_variant(element).isin(*PLAIN_SCAN_SCHEMAS)
+    return F.struct(
+        plain.alias("plain"),
+        F.when(plain, F.try_variant_get(element, "$.card_uid", "string")).alias("card_text"),
+        F.when(plain, F.try_variant_get(element, "$.scanned_at", "string")).alias("time_text"),
+        F.when(~plain, _general_scan(element)).alias("general"),
+    )
+
+
+def _scan_parse(x: Column) -> Column:
+    """Stage 2: parse a plain element's time once."""
+    return F.struct(x["plain"].alias("plain"), x["card_text"].alias("card_text"),
+                    x["time_text"].alias("time_text"), parse_rfc3339(x["time_text"]).alias("at"),
+                    x["general"].alias("general"))
+
+
+def _scan_result(x: Column) -> Column:
+    """Stage 3: ``(ok, card_uid, scanned_at)`` for either path."""
+    plain = F.struct(
+        (x["time_text"].isNull() | x["at"].isNotNull()).alias("ok"),
+        F.coalesce(x["card_text"], F.lit("")).alias("card_uid"),
+        F.coalesce(x["at"], zero_time()).alias("scanned_at"))
+    return F.when(x["plain"], plain).otherwise(x["general"])
 
-def scans_resolved(values: Column) -> Column:
-    """Resolve every ``scans`` entry; the last one, null included, wins."""
-    return F.transform(values, _scan_list)
+
+def scans_items(values: Column) -> Column:
+    """Each ``scans`` value as ``(is_null, items)``; items null unless an array."""
+    return F.transform(values, lambda v: F.struct(
+        F.is_variant_null(v).alias("is_null"),
+        F.try_variant_get(v, "$", "array<variant>").alias("items")))
+
+
+def scans_resolved(items: Column) -> Column:
+    """Decode every element of every ``scans`` value, each exactly once.
+
+    Higher-order functions get no common-subexpression elimination, so the
+    work is staged through nested ``transform`` calls, each materializing
+    its result for the next.
+    """
+    return F.transform(items, lambda x: F.struct(
+        x["is_null"].alias("is_null"),
+        x["items"].isNotNull().alias("is_array"),
+        F.transform(F.transform(F.transform(x["items"], _scan_lookup), _scan_parse), _scan_result)
+        .alias("scans")))
 
 
 def scans_ok(resolved: Column) -> Column:
-    return F.forall(resolved, lambda s: s["ok"])
+    """Every ``scans`` value is null, or an array whose elements all decode."""
+    return F.forall(resolved, lambda s: s["is_null"] | (s["is_array"] & F.forall(s["scans"], lambda e: e["ok"])))
 
 
 def scans_value(resolved: Column) -> Column:
-    return F.try_element_at(resolved, F.lit(-1))["scans"]
+    """The last ``scans`` value wins; JSON null gives null scans."""
+    last = F.try_element_at(resolved, F.lit(-1))
+    return F.when(~last["is_null"], F.transform(last["scans"], lambda e: F.struct(
+        e["card_uid"].alias("card_uid"), e["scanned_at"].alias("scanned_at"))))

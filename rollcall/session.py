@@ -34,6 +34,7 @@ def build_session(master: str = "local[*]", app: str = "rollcall",
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in {**REQUIRED_CONF, **extra}.items():
