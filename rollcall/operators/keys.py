@@ -10,7 +10,7 @@ gives every partition its offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.session import scratch_root
@@ -20,6 +20,16 @@ _PARTITION_SHIFT = 33
 _POSITION_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared scratch folder and cut its lineage.
+
+    Used after an expensive step that feeds several jobs: when ``df`` ends in
+    a shuffle, the step runs once and every later job reads the checkpoint.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def in_order(df: DataFrame, *order: str, partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` by ``order`` and checkpoint the result.
 
@@ -33,29 +43,30 @@ def in_order(df: DataFrame, *order: str, partitions: int | None = None) -> DataF
     return df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
 
 
-def number_rows(ordered: DataFrame, start: int | Column, name: str) -> DataFrame:
+def number_rows(ordered: DataFrame, start: int, name: str) -> tuple[DataFrame, int]:
     """Add ``name`` = start + 1, start + 2, ... in partition-then-row order.
 
     ``ordered`` must come from :func:`in_order` through narrow, deterministic
-    steps only (select, filter, explode), so positions are stable. The offset
-    table has one row per partition and is broadcast.
+    steps only (select, filter, explode), so positions are stable. One small
+    job counts rows per partition; the driver receives one number per
+    partition (bounded by the partition count, not the data) and turns them
+    into offsets. Returns the numbered rows and the last id issued.
     """
     tagged = ordered.withColumn("_row", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_row"), _PARTITION_SHIFT)
-    offsets = (
-        tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_before", F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)))
-        .select("_part", "_before")
-    )
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (
-        tagged.join(F.broadcast(offsets), part == F.col("_part"))
-        .withColumn(name, (start_col.cast("bigint") + F.col("_before")
-                           + F.col("_row").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1)).cast("bigint"))
-        .drop("_row", "_part", "_before")
-    )
+    counts = {int(r[0]): int(r[1]) for r in
+              tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect()}
+    offsets, total = [], 0
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
+                          (part + F.lit(1)).cast("int"))
+    numbered = tagged.withColumn(
+        name, (F.lit(start).cast("bigint") + offset
+               + F.col("_row").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1)).cast("bigint")
+    ).drop("_row")
+    return numbered, start + total
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:

@@ -83,6 +83,8 @@ class SessionLoad:
     sessions: DataFrame  # new attendance_session rows
     events: DataFrame  # new attendance_event rows
     results: DataFrame  # accepted uploads with ids, receipts and matched scans
+    last_session_id: int
+    last_event_id: int
 
 
 def session_outcome_columns(df: DataFrame) -> DataFrame:
@@ -103,11 +105,12 @@ def load_sessions(prepared: DataFrame, holders: DataFrame, session_start: int,
     """
     looked_up = lookup_scans(accepted_scans(prepared, *HEADER), holders)
     ordered = in_order(session_results(looked_up), "request_id")
-    results = number_rows(ordered, session_start, "session_id")
+    results, last_session = number_rows(ordered, session_start, "session_id")
 
     matched = results.select(
         "request_id", "session_id", F.explode("matched").alias("m"))
-    events = number_rows(matched, event_start, "id").select(
+    numbered_events, last_event = number_rows(matched, event_start, "id")
+    events = numbered_events.select(
         "id", "session_id",
         F.col("m.student_id").alias("student_id"),
         F.col("m.card_uid").alias("card_uid"),
@@ -126,7 +129,8 @@ def load_sessions(prepared: DataFrame, holders: DataFrame, session_start: int,
         "request_id", F.lit(R.CREATED).alias("code"), F.lit(R.STATUS_CREATED).alias("status"),
         F.lit(None).cast("string").alias("error"), "session_id", "saved_events", "not_found_cards")
     outcomes = session_outcome_columns(rejected).unionByName(session_outcome_columns(created))
-    return SessionLoad(outcomes=outcomes, sessions=sessions, events=events, results=results)
+    return SessionLoad(outcomes=outcomes, sessions=sessions, events=events, results=results,
+                       last_session_id=last_session, last_event_id=last_event)
 
 
 # ---------------------------------------------------------------- students
@@ -139,6 +143,7 @@ class StudentLoad:
     outcomes: DataFrame  # request_id, code, status, error
     students: DataFrame  # new student rows
     judged: DataFrame  # every request with code, error and normalized fields
+    last_student_id: int
 
 
 def judge_students(prepared: DataFrame, students: DataFrame) -> DataFrame:
@@ -174,12 +179,13 @@ def load_students(prepared: DataFrame, students: DataFrame, student_start: int,
     judged = judge_students(prepared, students)
     created = judged.where(F.col("code") == R.CREATED).select(
         "request_id", "full_name", "course", "group_name", "card_uid", "created_at")
-    numbered = number_rows(in_order(created, "request_id"), student_start, "id")
+    numbered, last = number_rows(in_order(created, "request_id"), student_start, "id")
     new_rows = numbered.select(
         "id", "full_name", F.col("course").cast("smallint").alias("course"), "group_name", "card_uid",
         F.when(is_zero_time(F.col("created_at")), now).otherwise(F.col("created_at")).alias("created_at"),
         "request_id")
-    return StudentLoad(outcomes=student_outcome_columns(judged), students=new_rows, judged=judged)
+    return StudentLoad(outcomes=student_outcome_columns(judged), students=new_rows, judged=judged,
+                       last_student_id=last)
 
 
 # ---------------------------------------------------------------- replay
@@ -201,6 +207,7 @@ class ReplayLoad:
     students: DataFrame
     sessions: DataFrame
     events: DataFrame
+    last_ids: dict[str, int]
 
 
 def load_replay(prepared_sessions: DataFrame, prepared_students: DataFrame, students: DataFrame,
@@ -223,4 +230,6 @@ def load_replay(prepared_sessions: DataFrame, prepared_students: DataFrame, stud
         "session_id", "saved_events", "not_found_cards")
     return ReplayLoad(outcomes=session_rows.unionByName(student_rows),
                       students=st.students.drop("request_id"),
-                      sessions=se.sessions, events=se.events)
+                      sessions=se.sessions, events=se.events,
+                      last_ids={"student": st.last_student_id, "attendance_session": se.last_session_id,
+                                "attendance_event": se.last_event_id})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.functions import rules as R
 from rollcall.functions.times import utc_date
 from rollcall.operators import roster as roster_ops
+from rollcall.operators.keys import materialize
 from rollcall.operators.receipts import session_receipts as receipts_of
 from rollcall.plans import intake
 from rollcall.plans.loads import (
@@ -215,7 +216,7 @@ def render_body(code, error, session_id, saved_events, not_found_cards):
 
 def response_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Status code and exact JSON body the service would send for every request."""
-    prepared = _prepared_sessions(spark, root).drop("body")
+    prepared = materialize(_prepared_sessions(spark, root).drop("body"))
     sessions = _session_outcomes_with_ids(spark, root, prepared)
     students = intake.judge_students(_prepared_students(spark, root), tables.students(spark, root))
     rows = sessions.select("request_id", "code", "error", "session_id", "saved_events",
