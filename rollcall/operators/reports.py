@@ -144,11 +144,20 @@ def source_daily_activity(events: DataFrame, sessions: DataFrame) -> DataFrame:
         F.countDistinct("session_id").alias("sessions"))
 
 
-def approx_distinct_students_per_room(events: DataFrame, sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(c: str, lg_k: int = 14):
+    """Estimated distinct count from a mergeable HLL sketch.
+
+    The sketch keeps exact hashes while a group is small and switches to
+    2**lg_k registers when it grows (about 0.8% relative error at lg_k=14),
+    so small groups stay exact and large ones cost a fixed few kilobytes.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_distinct_students_per_room(events: DataFrame, sessions: DataFrame) -> DataFrame:
     ev = events_with_sessions(events, sessions, "room", "started_at")
     return ev.groupBy("room", month_start(utc_date(F.col("started_at"))).alias("month")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("student_id", rsd).cast("double").alias("students_est"))
+        F.count(F.lit(1)).alias("events"), distinct_estimate("student_id").alias("students_est"))
 
 
 # ---------------------------------------------------------------- scan times

@@ -140,11 +140,12 @@ def recoverable_unknown_scans(unknown: DataFrame, registered: DataFrame) -> Data
         (F.col("registration_request_id") < F.col("request_id")).alias("registered_before"))
 
 
-def approx_distinct_cards_per_source_day(scans: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_cards_per_source_day(scans: DataFrame) -> DataFrame:
+    from rollcall.operators.reports import distinct_estimate
+
     real = scans.where(~is_zero_time(F.col("scanned_at")))
     return real.groupBy("source", utc_date(F.col("scanned_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("scans"),
-        F.approx_count_distinct("card_uid", rsd).cast("double").alias("cards_est"))
+        F.count(F.lit(1)).alias("scans"), distinct_estimate("card_uid").alias("cards_est"))
 
 
 def scan_counts_by_hour(looked_up: DataFrame) -> DataFrame:
