@@ -36,15 +36,24 @@ def parse_rfc3339(text: Column) -> Column:
     return F.when(text.rlike(RFC3339_PATTERN), text.try_cast("timestamp"))
 
 
+def floor_div(value: Column, unit: int) -> Column:
+    """Exact floor of ``value / unit`` for BIGINT values, negatives included."""
+    return F.call_function("div", value - F.pmod(value, F.lit(unit)), F.lit(unit))
+
+
+def utc_day_number(ts: Column) -> Column:
+    """Days since 1970-01-01 of an instant, in UTC."""
+    return floor_div(F.unix_micros(ts), MICROS_PER_DAY)
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(utc_day_number(ts).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """The instant truncated to its UTC hour."""
-    return F.timestamp_micros(
-        F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(floor_div(F.unix_micros(ts), MICROS_PER_HOUR) * F.lit(MICROS_PER_HOUR))
 
 
 def iso_week_start(day: Column) -> Column:

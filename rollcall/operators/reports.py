@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import (
-    MICROS_PER_DAY, iso_week_start, is_zero_time, month_start, seconds_between, utc_date,
+    MICROS_PER_DAY, floor_div, iso_week_start, is_zero_time, month_start, seconds_between, utc_date,
 )
 from rollcall.operators.joins import bounded_broadcast
 
@@ -25,15 +25,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def events_with_sessions(events: DataFrame, sessions: DataFrame, *session_cols: str) -> DataFrame:
     """Distinct events whose session exists, with the named session columns.
 
-    The session side is broadcast only when its size is proven small.
+    Session ids are unique in the stored table, so the join adds no rows; the
+    session side is broadcast only when its size is proven small.
     """
-    s = sessions.select(F.col("id").alias("session_id"), *session_cols).dropDuplicates(["session_id"])
+    s = sessions.where(F.col("id").isNotNull()).select(F.col("id").alias("session_id"), *session_cols)
     return distinct_events(events).join(bounded_broadcast(s), "session_id", "inner")
 
 
 def existing_students(events: DataFrame, students: DataFrame, *student_cols: str) -> DataFrame:
-    """Keep events whose student exists, adding the named student columns."""
-    st = students.select(F.col("id").alias("student_id"), *student_cols).dropDuplicates(["student_id"])
+    """Keep events whose student exists, adding the named student columns (ids are unique)."""
+    st = students.where(F.col("id").isNotNull()).select(F.col("id").alias("student_id"), *student_cols)
     return events.join(bounded_broadcast(st), "student_id", "inner")
 
 
@@ -81,7 +82,7 @@ def course_attendance_summary(students: DataFrame, events: DataFrame, sessions:
 
 def student_attendance(students: DataFrame, events: DataFrame, sessions: DataFrame) -> DataFrame:
     per = _per_student(events, sessions)
-    return students.select(F.col("id").alias("student_id")).dropDuplicates(["student_id"]) \
+    return students.select(F.col("id").alias("student_id")) \
         .join(per, "student_id", "left").select(
             "student_id",
             F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
@@ -220,8 +221,8 @@ def room_peak_concurrency(sessions: DataFrame) -> DataFrame:
     """
     s = sessions.where(F.col("finished_at").isNotNull() & (F.col("finished_at") > F.col("started_at")))
     start_us, end_us = F.unix_micros("started_at"), F.unix_micros("finished_at")
-    first_day = F.floor(start_us / F.lit(MICROS_PER_DAY))
-    last_day = F.floor((end_us - F.lit(1)) / F.lit(MICROS_PER_DAY))
+    first_day = floor_div(start_us, MICROS_PER_DAY)
+    last_day = floor_div(end_us - F.lit(1), MICROS_PER_DAY)
     pieces = s.select("room", start_us.alias("s"), end_us.alias("e"),
                       F.explode(F.sequence(first_day, last_day)).alias("d"))
     day0 = F.col("d") * F.lit(MICROS_PER_DAY)

@@ -25,14 +25,19 @@ def duplicate_session_uploads(prepared: DataFrame) -> DataFrame:
     """Sets of accepted uploads with identical normalized content.
 
     Content is room, source, both bounds and the ordered list of
-    (card, scanned_at); the whole content is the grouping key, so equal
-    content is decided exactly, not by a hash.
+    (card, scanned_at). A 64-bit content hash first finds the hashes shared
+    by two or more uploads (only ids and hashes move); just those uploads
+    are then grouped by their whole content, so equality is decided exactly
+    and the full scan lists of unique uploads never cross the network.
     """
     content = accepted(prepared).select(
         "request_id", "room", "source", "started_at", "finished_at",
         F.transform("scans", lambda s: F.struct(s["card_uid"], s["scanned_at"])).alias("scans"))
+    hashed = content.withColumn("_h", F.xxhash64("room", "source", "started_at", "finished_at", "scans"))
+    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    suspects = hashed.join(shared, "_h", "left_semi")
     return (
-        content.groupBy("room", "source", "started_at", "finished_at", "scans")
+        suspects.groupBy("_h", "room", "source", "started_at", "finished_at", "scans")
         .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("request_id")).alias("request_ids"))
         .where(F.col("copies") >= 2)
         .select(F.col("request_ids")[0].alias("first_request_id"), "copies", "request_ids")
