@@ -174,11 +174,38 @@ def _scan_result(x: Column) -> Column:
     return F.when(x["plain"], plain).otherwise(x["general"])
 
 
+# Whole scan lists whose merged element shape is plain: one typed read covers them.
+PLAIN_LIST_SCHEMAS = [f"ARRAY<{shape}>" for shape in PLAIN_SCAN_SCHEMAS]
+PLAIN_LIST_TYPE = "array<struct<card_uid:string,scanned_at:string>>"
+
+
 def scans_items(values: Column) -> Column:
-    """Each ``scans`` value as ``(is_null, items)``; items null unless an array."""
-    return F.transform(values, lambda v: F.struct(
-        F.is_variant_null(v).alias("is_null"),
-        F.try_variant_get(v, "$", "array<variant>").alias("items")))
+    """Each ``scans`` value as ``(is_null, plain, typed, items)``.
+
+    One ``schema_of_variant`` per value (native, one pass) decides whether
+    every element is null or an object with only lower-case text or null
+    ``card_uid``/``scanned_at``; such a list is read in one typed step into
+    ``typed``. Any other array keeps its elements as variants in ``items``.
+    """
+    shaped = F.transform(values, lambda v: F.struct(v.alias("v"), F.schema_of_variant(v).alias("sch")))
+    return F.transform(shaped, lambda x: F.struct(
+        F.is_variant_null(x["v"]).alias("is_null"),
+        x["sch"].isin(*PLAIN_LIST_SCHEMAS).alias("plain"),
+        F.when(x["sch"].isin(*PLAIN_LIST_SCHEMAS), F.try_variant_get(x["v"], "$", PLAIN_LIST_TYPE)).alias("typed"),
+        F.when(~x["sch"].isin(*PLAIN_LIST_SCHEMAS), F.try_variant_get(x["v"], "$", "array<variant>"))
+        .alias("items")))
+
+
+def _typed_scans(typed: Column) -> Column:
+    """``(ok, card_uid, scanned_at)`` for a plain list, parsing each time once."""
+    parsed = F.transform(typed, lambda e: F.struct(
+        F.coalesce(e["card_uid"], F.lit("")).alias("card_uid"),
+        e["scanned_at"].alias("text"),
+        parse_rfc3339(e["scanned_at"]).alias("at")))
+    return F.transform(parsed, lambda p: F.struct(
+        (p["text"].isNull() | p["at"].isNotNull()).alias("ok"),
+        p["card_uid"].alias("card_uid"),
+        F.coalesce(p["at"], zero_time()).alias("scanned_at")))
 
 
 def scans_resolved(items: Column) -> Column:
@@ -190,8 +217,9 @@ def scans_resolved(items: Column) -> Column:
     """
     return F.transform(items, lambda x: F.struct(
         x["is_null"].alias("is_null"),
-        x["items"].isNotNull().alias("is_array"),
-        F.transform(F.transform(F.transform(x["items"], _scan_lookup), _scan_parse), _scan_result)
+        (x["plain"] | x["items"].isNotNull()).alias("is_array"),
+        F.when(x["plain"], _typed_scans(x["typed"])).otherwise(
+            F.transform(F.transform(F.transform(x["items"], _scan_lookup), _scan_parse), _scan_result))
         .alias("scans")))
 
 
