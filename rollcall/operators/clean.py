@@ -75,6 +75,12 @@ def validate_students(df: DataFrame) -> DataFrame:
     return df.withColumn("error", student_error(df))
 
 
+def default_created_at(df: DataFrame, now: Column) -> DataFrame:
+    """Keep a registration's ``created_at``; a missing or zero time becomes ``now``."""
+    return df.withColumn("created_at", F.when(is_zero_time(F.col("created_at")), now)
+                         .otherwise(F.col("created_at")))
+
+
 def distinct_requests(df: DataFrame) -> DataFrame:
     """One row per request_id: redelivered copies are identical rows.
 

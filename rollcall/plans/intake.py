@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import rules as R
-from rollcall.functions.times import is_zero_time
 from rollcall.operators.clean import (
-    distinct_requests, normalize_sessions, normalize_students, validate_sessions, validate_students,
+    default_created_at, distinct_requests, normalize_sessions, normalize_students, validate_sessions,
+    validate_students,
 )
 from rollcall.operators.joins import bounded_broadcast
-from rollcall.operators.keys import in_order, number_rows
+from rollcall.operators.keys import assign_ids, in_order, number_rows
 from rollcall.operators.receipts import HEADER, session_results
 from rollcall.operators.roster import card_conflicts, roster_cards
 from rollcall.operators.scans import explode_scans
@@ -179,11 +179,10 @@ def load_students(prepared: DataFrame, students: DataFrame, student_start: int,
     judged = judge_students(prepared, students)
     created = judged.where(F.col("code") == R.CREATED).select(
         "request_id", "full_name", "course", "group_name", "card_uid", "created_at")
-    numbered, last = number_rows(in_order(created, "request_id"), student_start, "id")
-    new_rows = numbered.select(
+    numbered, last = assign_ids(created, ["request_id"], student_start)
+    new_rows = default_created_at(numbered, now).select(
         "id", "full_name", F.col("course").cast("smallint").alias("course"), "group_name", "card_uid",
-        F.when(is_zero_time(F.col("created_at")), now).otherwise(F.col("created_at")).alias("created_at"),
-        "request_id")
+        "created_at", "request_id")
     return StudentLoad(outcomes=student_outcome_columns(judged), students=new_rows, judged=judged,
                        last_student_id=last)
 

@@ -262,3 +262,17 @@ def test_audit_finds_exactly_the_planted_violations(spark, tmp_path):
     rows = {(r.table_name, r.rule, r.row_id) for r in RQ.constraint_violations(spark, folder).collect()}
     assert rows == {("student", "course_check", 4), ("student", "card_uid_unique", 1),
                     ("student", "card_uid_unique", 4), ("attendance_event", "session_fk", 3)}
+
+
+def test_single_step_deletes(spark):
+    from rollcall.operators import integrity
+
+    sessions, events = _stored_after_a1()
+    s = spark.createDataFrame(sessions, tables.ATTENDANCE_SESSION)
+    e = spark.createDataFrame(events, tables.ATTENDANCE_EVENT)
+    st = spark.createDataFrame(ROSTER, tables.STUDENT)
+    left_s, left_e = integrity.delete_sessions(s, e, spark.createDataFrame([(1,), (9,)], "id long"))
+    assert (left_s.count(), left_e.count()) == (0, 0)
+    roster, refused = integrity.delete_students(st, e, spark.createDataFrame([(1,), (3,)], "id long"))
+    assert sorted(r.id for r in roster.select("id").collect()) == [1, 2]
+    assert [r.id for r in refused.collect()] == [1]
