@@ -211,6 +211,39 @@ def room_daily_usage(sessions: DataFrame) -> DataFrame:
         F.max("finished_at").alias("last_end"))
 
 
+def _day_pieces(sessions: DataFrame, key: str) -> DataFrame:
+    """Cut each positive-length session into one piece per UTC day it covers.
+
+    Columns: ``key``, id, d (epoch day), s and e (piece bounds, epoch micros).
+    """
+    s = sessions.where(F.col("finished_at").isNotNull() & (F.col("finished_at") > F.col("started_at")))
+    start_us, end_us = F.unix_micros("started_at"), F.unix_micros("finished_at")
+    days = s.select(key, "id", start_us.alias("s"), end_us.alias("e"),
+                    F.explode(F.sequence(floor_div(start_us, MICROS_PER_DAY),
+                                         floor_div(end_us - F.lit(1), MICROS_PER_DAY))).alias("d"))
+    day0 = F.col("d") * F.lit(MICROS_PER_DAY)
+    return days.select(key, "id", "d", F.greatest(F.col("s"), day0).alias("s"),
+                       F.least(F.col("e"), day0 + F.lit(MICROS_PER_DAY)).alias("e"))
+
+
+def reader_overlaps(sessions: DataFrame) -> DataFrame:
+    """Stored sessions whose reader was in another session at the same time.
+
+    Sessions are half-open [started_at, finished_at); empty, open-ended and
+    reversed ones cannot overlap. Per (reader, UTC day), pieces ordered by
+    start overlap a neighbour when an earlier piece ends after this start or
+    the next piece starts before this end, so no pairs are formed and a busy
+    reader is split by day.
+    """
+    pieces = _day_pieces(sessions, "source")
+    w = Window.partitionBy("source", "d").orderBy("s", "id")
+    earlier_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    hits = (pieces.withColumn("_hit", (earlier_end > F.col("s")) | (F.lead("s").over(w) < F.col("e")))
+            .where("_hit").select("id").distinct())
+    return sessions.join(hits, "id", "left_semi").select(
+        F.col("id").alias("session_id"), "source", "room", "started_at", "finished_at")
+
+
 def room_peak_concurrency(sessions: DataFrame) -> DataFrame:
     """Per room and UTC day, the most sessions in progress at one instant.
 
@@ -219,17 +252,7 @@ def room_peak_concurrency(sessions: DataFrame) -> DataFrame:
     with ends before starts at the same instant, gives the count in progress.
     Windows are per (room, day), so a busy room is split by day.
     """
-    s = sessions.where(F.col("finished_at").isNotNull() & (F.col("finished_at") > F.col("started_at")))
-    start_us, end_us = F.unix_micros("started_at"), F.unix_micros("finished_at")
-    first_day = floor_div(start_us, MICROS_PER_DAY)
-    last_day = floor_div(end_us - F.lit(1), MICROS_PER_DAY)
-    pieces = s.select("room", start_us.alias("s"), end_us.alias("e"),
-                      F.explode(F.sequence(first_day, last_day)).alias("d"))
-    day0 = F.col("d") * F.lit(MICROS_PER_DAY)
-    pieces = pieces.select(
-        "room", "d",
-        F.greatest(F.col("s"), day0).alias("s"),
-        F.least(F.col("e"), day0 + F.lit(MICROS_PER_DAY)).alias("e"))
+    pieces = _day_pieces(sessions, "room")
     marks = pieces.select("room", "d", F.explode(F.array(
         F.struct(F.col("s").alias("t"), F.lit(1).alias("delta")),
         F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta")))).alias("m")

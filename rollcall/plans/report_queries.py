@@ -112,6 +112,12 @@ def room_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     return reports.room_peak_concurrency(se)
 
 
+def reader_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sessions whose reader was in another session at the same time."""
+    _, se, _ = _stored(spark, root)
+    return reports.reader_overlaps(se)
+
+
 def source_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per reader and UTC day: real scans, students and sessions."""
     _, se, ev = _stored(spark, root)
