@@ -32,8 +32,12 @@ def card_holders(students: DataFrame) -> DataFrame:
 
 
 def lookup_students(scans: DataFrame, students: DataFrame) -> DataFrame:
-    """Attach ``student_id`` (lowest id holding the exact card) or null to each scan."""
-    return scans.join(card_holders(students), "card_uid", "left")
+    """Attach the holder of each scan's exact card, or nulls for an unknown card.
+
+    Adds student_id (lowest id holding the card), full_name, course and
+    group_name; the per-card table is broadcast when proven small.
+    """
+    return scans.join(bounded_broadcast(roster_cards(students)), "card_uid", "left")
 
 
 def match_scans(scans: DataFrame, students: DataFrame) -> DataFrame:
