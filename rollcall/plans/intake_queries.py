@@ -14,12 +14,14 @@ from rollcall.functions import rules as R
 from rollcall.functions.times import utc_date
 from rollcall.operators import roster as roster_ops
 from rollcall.operators.keys import materialize
+from rollcall.operators.receipts import HEADER
 from rollcall.operators.receipts import session_receipts as receipts_of
 from rollcall.plans import intake
 from rollcall.plans.loads import (
     new_rows, open_store, run_replay_load, run_session_load, run_student_load,
 )
 from rollcall.session import configure, new_scratch_folder
+from rollcall.sources import requests as decoders
 from rollcall.sources import tables
 
 # Load time of the packaged queries: the close of the intake logs they read,
@@ -62,16 +64,14 @@ def _decode_job(spark: SparkSession, decoded: DataFrame, columns: tuple[str, ...
 def decode_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed session uploads, one per request_id; undecodable bodies quarantined."""
     configure(spark)
-    from rollcall.sources.requests import decode_sessions as decode
-    return _decode_job(spark, decode(tables.session_requests(spark, root)),
+    return _decode_job(spark, decoders.decode_sessions(tables.session_requests(spark, root)),
                        DECODED_SESSION_COLUMNS, "decoded-sessions", out)
 
 
 def decode_students(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed registrations, one per request_id; undecodable bodies quarantined."""
     configure(spark)
-    from rollcall.sources.requests import decode_students as decode
-    return _decode_job(spark, decode(tables.student_requests(spark, root)),
+    return _decode_job(spark, decoders.decode_students(tables.student_requests(spark, root)),
                        DECODED_STUDENT_COLUMNS, "decoded-students", out)
 
 
@@ -108,7 +108,6 @@ def _looked_up(spark: SparkSession, root: str, *keep: str) -> DataFrame:
 
 def session_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted upload: saved scans and unknown cards in scan order."""
-    from rollcall.operators.receipts import HEADER
     return receipts_of(_looked_up(spark, root, *HEADER))
 
 
