@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may have to be broadcast to every task. Larger sides fall
-# back to a shuffle join, where AQE splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows a lookup side may have to be broadcast to every executor. The sides
+# broadcast here are narrow (a card, an id and a few short fields), so this
+# bounds the broadcast to tens of megabytes. Larger sides fall back to a
+# shuffle join, where AQE splits skewed keys.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+# The same bound for sides that carry free text such as names.
+WIDE_BROADCAST_ROW_LIMIT = 200_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:

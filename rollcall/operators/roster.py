@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import bounded_broadcast
+from rollcall.operators.joins import WIDE_BROADCAST_ROW_LIMIT, bounded_broadcast
 
 
 def roster_cards(students: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def lookup_students(scans: DataFrame, students: DataFrame) -> DataFrame:
     Adds student_id (lowest id holding the card), full_name, course and
     group_name; the per-card table is broadcast when proven small.
     """
-    return scans.join(bounded_broadcast(roster_cards(students)), "card_uid", "left")
+    return scans.join(bounded_broadcast(roster_cards(students), WIDE_BROADCAST_ROW_LIMIT), "card_uid", "left")
 
 
 def match_scans(scans: DataFrame, students: DataFrame) -> DataFrame:
