@@ -72,7 +72,7 @@ def card_conflicts(candidates: DataFrame, students: DataFrame) -> DataFrame:
     """
     first_claim = candidates.groupBy("card_uid").agg(F.min("request_id").alias("first_request_id"))
     holders = roster_cards(students).select("card_uid", F.col("student_id").alias("taken_by_student_id"))
-    judged = (
+    decided = (
         candidates.join(first_claim, "card_uid", "left")
         .join(holders, "card_uid", "left")
         .withColumn(
@@ -81,6 +81,6 @@ def card_conflicts(candidates: DataFrame, students: DataFrame) -> DataFrame:
                    & (F.col("first_request_id") < F.col("request_id")), F.col("first_request_id")),
         )
     )
-    return judged.where(
+    return decided.where(
         F.col("taken_by_student_id").isNotNull() | F.col("taken_by_request_id").isNotNull()
     ).select("request_id", "card_uid", "taken_by_student_id", "taken_by_request_id")

@@ -142,11 +142,11 @@ class StudentLoad:
 
     outcomes: DataFrame  # request_id, code, status, error
     students: DataFrame  # new student rows
-    judged: DataFrame  # every request with code, error and normalized fields
+    decided: DataFrame  # every request with code, error and normalized fields
     last_student_id: int
 
 
-def judge_students(prepared: DataFrame, students: DataFrame) -> DataFrame:
+def decide_students(prepared: DataFrame, students: DataFrame) -> DataFrame:
     """Add ``code`` and the final ``error``, card conflicts (409) included."""
     valid = prepared.where(F.col("error").isNull()).select("request_id", "card_uid")
     conflicts = card_conflicts(valid, students).select(
@@ -176,14 +176,14 @@ def load_students(prepared: DataFrame, students: DataFrame, student_start: int,
     Ids follow request_id order of created registrations. ``created_at`` is
     kept as sent, or ``now`` when missing or the zero time.
     """
-    judged = judge_students(prepared, students)
-    created = judged.where(F.col("code") == R.CREATED).select(
+    decided = decide_students(prepared, students)
+    created = decided.where(F.col("code") == R.CREATED).select(
         "request_id", "full_name", "course", "group_name", "card_uid", "created_at")
     numbered, last = assign_ids(created, ["request_id"], student_start)
     new_rows = default_created_at(numbered, now).select(
         "id", "full_name", F.col("course").cast("smallint").alias("course"), "group_name", "card_uid",
         "created_at", "request_id")
-    return StudentLoad(outcomes=student_outcome_columns(judged), students=new_rows, judged=judged,
+    return StudentLoad(outcomes=student_outcome_columns(decided), students=new_rows, decided=decided,
                        last_student_id=last)
 
 
@@ -213,7 +213,7 @@ def load_replay(prepared_sessions: DataFrame, prepared_students: DataFrame, stud
                 student_start: int, session_start: int, event_start: int, now: Column) -> ReplayLoad:
     """Both logs in request order: a registration reaches only later uploads.
 
-    Registrations do not depend on uploads, so they are judged first as one
+    Registrations do not depend on uploads, so they are decided first as one
     set; uploads then match the stored roster plus every registration created
     with a smaller request_id.
     """

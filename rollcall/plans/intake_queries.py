@@ -217,7 +217,7 @@ def response_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Status code and exact JSON body the service would send for every request."""
     prepared = materialize(_prepared_sessions(spark, root).drop("body"))
     sessions = _session_outcomes_with_ids(spark, root, prepared)
-    students = intake.judge_students(_prepared_students(spark, root), tables.students(spark, root))
+    students = intake.decide_students(_prepared_students(spark, root), tables.students(spark, root))
     rows = sessions.select("request_id", "code", "error", "session_id", "saved_events",
                            "not_found_cards").unionByName(
         students.select("request_id", F.col("code").cast("int"), "error",
@@ -232,13 +232,13 @@ def response_bodies(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- intake health
 
 
-def _judged_logs(spark: SparkSession, root: str) -> DataFrame:
+def _decided_logs(spark: SparkSession, root: str) -> DataFrame:
     """Every request of both logs: kind, request_id, received_at, code, error, body."""
     sessions = _prepared_sessions(spark, root).select(
         F.lit("session").alias("kind"), "request_id", "received_at",
         F.when(F.col("error").isNull(), F.lit(R.CREATED)).otherwise(F.lit(R.INVALID)).alias("code"),
         "error", "body")
-    students = intake.judge_students(_prepared_students(spark, root), tables.students(spark, root)).select(
+    students = intake.decide_students(_prepared_students(spark, root), tables.students(spark, root)).select(
         F.lit("student").alias("kind"), "request_id", "received_at", F.col("code").cast("int"),
         "error", "body")
     return sessions.unionByName(students)
@@ -246,7 +246,7 @@ def _judged_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every rejected request of both logs with its reason and untouched body."""
-    rejected = _judged_logs(spark, root).where(F.col("code") != R.CREATED).select(
+    rejected = _decided_logs(spark, root).where(F.col("code") != R.CREATED).select(
         "request_id", "kind", "received_at", "code", "error", "body")
     return _write_and_read(rejected, f"{out or new_scratch_folder(spark, 'quarantine')}/quarantine")
 
@@ -254,7 +254,7 @@ def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -
 def intake_summary(spark: SparkSession, root: str) -> DataFrame:
     """Requests per log, UTC day, outcome code and message."""
     return (
-        _judged_logs(spark, root)
+        _decided_logs(spark, root)
         .groupBy("kind", utc_date(F.col("received_at")).alias("day"), "code", "error")
         .agg(F.count(F.lit(1)).alias("requests"))
     )

@@ -187,8 +187,8 @@ def unknown_card_report(spark: SparkSession, root: str) -> DataFrame:
 def recoverable_unknown_scans(spark: SparkSession, root: str) -> DataFrame:
     """Unknown scans whose card a created registration in the log holds."""
     students = tables.students(spark, root)
-    judged = intake.judge_students(intake.prepare_students(tables.student_requests(spark, root)), students)
-    created = judged.where(F.col("code") == R.CREATED).select("request_id", "card_uid")
+    decided = intake.decide_students(intake.prepare_students(tables.student_requests(spark, root)), students)
+    created = decided.where(F.col("code") == R.CREATED).select("request_id", "card_uid")
     return uploads.recoverable_unknown_scans(_unknown(spark, root), created)
 
 

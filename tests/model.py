@@ -198,7 +198,7 @@ def valid_card(card: str) -> bool:
     return CARD_RE.fullmatch(go_upper(card)) is not None
 
 
-def judge_session(body: str):
+def decide_session(body: str):
     """(error or None, normalized request or None)."""
     req = decode_session(body)
     if req is None:
@@ -224,7 +224,7 @@ def judge_session(body: str):
     return None, req
 
 
-def judge_student(body: str):
+def decide_student(body: str):
     req = decode_student(body)
     if req is None:
         return "invalid request body", None
@@ -263,7 +263,7 @@ def replay(session_log, student_log, students, max_student_id, max_session_id, m
     """Run both logs one request at a time in request_id order.
 
     Returns outcomes {request_id: dict} and new rows for the three tables.
-    With ``sessions_only``/``students_only`` each log is judged alone.
+    With ``sessions_only``/``students_only`` each log is decided alone.
     """
     holders = roster_holders(students)
     claimed = dict(holders)
@@ -276,7 +276,7 @@ def replay(session_log, student_log, students, max_student_id, max_session_id, m
     outcomes, new_students, new_sessions, new_events = {}, [], [], []
     for kind, (rid, _received, body) in merged:
         if kind == "student":
-            error, req = judge_student(body)
+            error, req = decide_student(body)
             if error is None and req["card_uid"] in claimed:
                 outcomes[rid] = {"kind": kind, "code": 409,
                                  "error": "student with this card_uid already exists"}
@@ -293,7 +293,7 @@ def replay(session_log, student_log, students, max_student_id, max_session_id, m
                 holders[req["card_uid"]] = max_student_id
             outcomes[rid] = {"kind": kind, "code": 201, "error": None}
         else:
-            error, req = judge_session(body)
+            error, req = decide_session(body)
             if error is not None:
                 outcomes[rid] = {"kind": kind, "code": 400, "error": error}
                 continue

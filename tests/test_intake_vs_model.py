@@ -49,14 +49,14 @@ def root(request, data_dir):
 
 
 def test_validate_sessions(spark, root):
-    expected = sorted((rid, model.judge_session(body)[0]) for rid, _, body in
+    expected = sorted((rid, model.decide_session(body)[0]) for rid, _, body in
                       model.distinct_log(_log(root, "session_requests")))
     got = sorted(tuple(r) for r in Q.validate_sessions(spark, root).collect())
     assert got == expected
 
 
 def test_validate_students(spark, root):
-    expected = sorted((rid, model.judge_student(body)[0]) for rid, _, body in
+    expected = sorted((rid, model.decide_student(body)[0]) for rid, _, body in
                       model.distinct_log(_log(root, "student_requests")))
     got = sorted(tuple(r) for r in Q.validate_students(spark, root).collect())
     assert got == expected
