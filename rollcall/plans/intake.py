@@ -81,10 +81,8 @@ class SessionLoad:
 
     outcomes: DataFrame  # request_id, code, status, error, session_id, saved_events, not_found_cards
     sessions: DataFrame  # new attendance_session rows
-    events: DataFrame  # new attendance_event rows
     results: DataFrame  # accepted uploads with ids, receipts and matched scans
     last_session_id: int
-    last_event_id: int
 
 
 def session_outcome_columns(df: DataFrame) -> DataFrame:
@@ -95,28 +93,17 @@ def session_outcome_columns(df: DataFrame) -> DataFrame:
         F.col("not_found_cards").cast("array<string>").alias("not_found_cards"))
 
 
-def load_sessions(prepared: DataFrame, holders: DataFrame, session_start: int,
-                  event_start: int, now: Column) -> SessionLoad:
-    """Turn prepared uploads into outcomes, new sessions and new events.
+def load_sessions(prepared: DataFrame, holders: DataFrame, session_start: int, now: Column) -> SessionLoad:
+    """Turn prepared uploads into outcomes and new sessions.
 
-    Session ids follow request_id order of accepted uploads; event ids follow
-    (request_id, scan_pos) order of matched scans. Both start after the given
-    highest ids.
+    Session ids follow request_id order of accepted uploads and start after
+    ``session_start``. The matched scans stay on each accepted upload's row
+    for :func:`session_events`.
     """
     looked_up = lookup_scans(accepted_scans(prepared, *HEADER), holders)
     ordered = in_order(session_results(looked_up), "request_id")
     results, last_session = number_rows(ordered, session_start, "session_id")
 
-    matched = results.select(
-        "request_id", "session_id", F.explode("matched").alias("m"))
-    numbered_events, last_event = number_rows(matched, event_start, "id")
-    events = numbered_events.select(
-        "id", "session_id",
-        F.col("m.student_id").alias("student_id"),
-        F.col("m.card_uid").alias("card_uid"),
-        F.col("m.scanned_at").alias("scanned_at"),
-        now.alias("created_at"))
-
     sessions = results.select(
         F.col("session_id").alias("id"), "room", "source", "started_at", "finished_at",
         now.alias("created_at"))
@@ -129,8 +116,24 @@ def load_sessions(prepared: DataFrame, holders: DataFrame, session_start: int,
         "request_id", F.lit(R.CREATED).alias("code"), F.lit(R.STATUS_CREATED).alias("status"),
         F.lit(None).cast("string").alias("error"), "session_id", "saved_events", "not_found_cards")
     outcomes = session_outcome_columns(rejected).unionByName(session_outcome_columns(created))
-    return SessionLoad(outcomes=outcomes, sessions=sessions, events=events, results=results,
-                       last_session_id=last_session, last_event_id=last_event)
+    return SessionLoad(outcomes=outcomes, sessions=sessions, results=results, last_session_id=last_session)
+
+
+def session_events(load: SessionLoad, event_start: int, now: Column) -> tuple[DataFrame, int]:
+    """New attendance_event rows, one per matched scan, and the last event id.
+
+    Event ids follow (request_id, scan_pos) order: the accepted uploads are
+    already in request order, and each keeps its matched scans in scan order.
+    """
+    matched = load.results.select("request_id", "session_id", F.explode("matched").alias("m"))
+    numbered, last_event = number_rows(matched, event_start, "id")
+    events = numbered.select(
+        "id", "session_id",
+        F.col("m.student_id").alias("student_id"),
+        F.col("m.card_uid").alias("card_uid"),
+        F.col("m.scanned_at").alias("scanned_at"),
+        now.alias("created_at"))
+    return events, last_event
 
 
 # ---------------------------------------------------------------- students
@@ -219,7 +222,8 @@ def load_replay(prepared_sessions: DataFrame, prepared_students: DataFrame, stud
     """
     st = load_students(prepared_students, students, student_start, now)
     holders = replay_holders(students, st.students)
-    se = load_sessions(prepared_sessions, holders, session_start, event_start, now)
+    se = load_sessions(prepared_sessions, holders, session_start, now)
+    events, last_event = session_events(se, event_start, now)
     student_rows = st.outcomes.select(
         "request_id", F.lit("student").alias("kind"), "code", "status", "error",
         F.lit(None).cast("bigint").alias("session_id"), F.lit(None).cast("bigint").alias("saved_events"),
@@ -229,6 +233,6 @@ def load_replay(prepared_sessions: DataFrame, prepared_students: DataFrame, stud
         "session_id", "saved_events", "not_found_cards")
     return ReplayLoad(outcomes=session_rows.unionByName(student_rows),
                       students=st.students.drop("request_id"),
-                      sessions=se.sessions, events=se.events,
+                      sessions=se.sessions, events=events,
                       last_ids={"student": st.last_student_id, "attendance_session": se.last_session_id,
-                                "attendance_event": se.last_event_id})
+                                "attendance_event": last_event})

@@ -183,7 +183,7 @@ def _session_outcomes_with_ids(spark: SparkSession, root: str, prepared: DataFra
     """Session outcomes with ids as a load would assign them, without writing."""
     students = tables.students(spark, root)
     start = tables.sessions(spark, root).agg(F.max("id")).first()[0] or 0
-    load = intake.load_sessions(prepared, intake.stored_holders(students), int(start), 0,
+    load = intake.load_sessions(prepared, intake.stored_holders(students), int(start),
                                 intake.timestamp(LOAD_TIME))
     return load.outcomes
 
