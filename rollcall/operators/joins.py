@@ -20,9 +20,14 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def bounded_broadcast(small: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(small: DataFrame, rows: int = BROADCAST_ROW_LIMIT,
+                      upper_bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(small)`` when its row count is checked to be within ``rows``.
 
-    Otherwise ``small`` is returned as is and the planner shuffles both sides.
+    ``upper_bound``, when given, is a cheaper DataFrame with at least as many
+    rows as ``small`` (say, the raw table ``small`` aggregates), counted in
+    its place. Otherwise ``small`` is returned as is and the planner shuffles
+    both sides.
     """
-    return F.broadcast(small) if has_at_most(small, rows) else small
+    probe = small if upper_bound is None else upper_bound
+    return F.broadcast(small) if has_at_most(probe, rows) else small

@@ -29,13 +29,13 @@ def events_with_sessions(events: DataFrame, sessions: DataFrame, *session_cols:
     session side is broadcast only when its size is proven small.
     """
     s = sessions.where(F.col("id").isNotNull()).select(F.col("id").alias("session_id"), *session_cols)
-    return distinct_events(events).join(bounded_broadcast(s), "session_id", "inner")
+    return distinct_events(events).join(bounded_broadcast(s, upper_bound=sessions), "session_id", "inner")
 
 
 def existing_students(events: DataFrame, students: DataFrame, *student_cols: str) -> DataFrame:
     """Keep events whose student exists, adding the named student columns (ids are unique)."""
     st = students.where(F.col("id").isNotNull()).select(F.col("id").alias("student_id"), *student_cols)
-    return events.join(bounded_broadcast(st), "student_id", "inner")
+    return events.join(bounded_broadcast(st, upper_bound=students), "student_id", "inner")
 
 
 def _non_zero(c):

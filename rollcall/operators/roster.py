@@ -28,7 +28,7 @@ def roster_cards(students: DataFrame) -> DataFrame:
 
 def card_holders(students: DataFrame) -> DataFrame:
     """card_uid -> lowest student id, broadcast when the roster is proven small."""
-    return bounded_broadcast(roster_cards(students).select("card_uid", "student_id"))
+    return bounded_broadcast(roster_cards(students).select("card_uid", "student_id"), upper_bound=students)
 
 
 def lookup_students(scans: DataFrame, students: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def lookup_students(scans: DataFrame, students: DataFrame) -> DataFrame:
     Adds student_id (lowest id holding the card), full_name, course and
     group_name; the per-card table is broadcast when proven small.
     """
-    return scans.join(bounded_broadcast(roster_cards(students), WIDE_BROADCAST_ROW_LIMIT), "card_uid", "left")
+    return scans.join(bounded_broadcast(roster_cards(students), WIDE_BROADCAST_ROW_LIMIT, upper_bound=students),
+                      "card_uid", "left")
 
 
 def match_scans(scans: DataFrame, students: DataFrame) -> DataFrame:

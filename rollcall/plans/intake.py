@@ -57,15 +57,16 @@ def stored_holders(students: DataFrame) -> DataFrame:
         "card_uid", "student_id", F.lit(None).cast("bigint").alias("valid_after"))
 
 
-def lookup_scans(scans: DataFrame, holders: DataFrame) -> DataFrame:
+def lookup_scans(scans: DataFrame, holders: DataFrame, upper_bound: DataFrame | None = None) -> DataFrame:
     """Attach ``student_id`` to each scan whose card has a holder by then.
 
     A holder with ``valid_after`` set (a card registered during a replay)
     matches only scans of later requests. The holder table has one row per card
-    and is broadcast when its size is proven small; otherwise the join shuffles
-    and AQE splits hot cards.
+    and is broadcast when its size is proven small (``upper_bound`` can name
+    a cheaper table with at least as many rows, such as the raw roster);
+    otherwise the join shuffles and AQE splits hot cards.
     """
-    h = bounded_broadcast(holders).alias("h")
+    h = bounded_broadcast(holders, upper_bound=upper_bound).alias("h")
     s = scans.alias("s")
     cond = (F.col("s.card_uid") == F.col("h.card_uid")) & (
         F.col("h.valid_after").isNull() | (F.col("h.valid_after") < F.col("s.request_id")))
@@ -93,14 +94,15 @@ def session_outcome_columns(df: DataFrame) -> DataFrame:
         F.col("not_found_cards").cast("array<string>").alias("not_found_cards"))
 
 
-def load_sessions(prepared: DataFrame, holders: DataFrame, session_start: int, now: Column) -> SessionLoad:
+def load_sessions(prepared: DataFrame, holders: DataFrame, session_start: int, now: Column,
+                  holders_bound: DataFrame | None = None) -> SessionLoad:
     """Turn prepared uploads into outcomes and new sessions.
 
     Session ids follow request_id order of accepted uploads and start after
     ``session_start``. The matched scans stay on each accepted upload's row
     for :func:`session_events`.
     """
-    looked_up = lookup_scans(accepted_scans(prepared, *HEADER), holders)
+    looked_up = lookup_scans(accepted_scans(prepared, *HEADER), holders, holders_bound)
     ordered = in_order(session_results(looked_up), "request_id")
     results, last_session = number_rows(ordered, session_start, "session_id")
 
@@ -222,7 +224,8 @@ def load_replay(prepared_sessions: DataFrame, prepared_students: DataFrame, stud
     """
     st = load_students(prepared_students, students, student_start, now)
     holders = replay_holders(students, st.students)
-    se = load_sessions(prepared_sessions, holders, session_start, now)
+    bound = students.select("card_uid").unionByName(st.students.select("card_uid"))
+    se = load_sessions(prepared_sessions, holders, session_start, now, holders_bound=bound)
     events, last_event = session_events(se, event_start, now)
     student_rows = st.outcomes.select(
         "request_id", F.lit("student").alias("kind"), "code", "status", "error",

@@ -103,7 +103,8 @@ def lookup_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def _looked_up(spark: SparkSession, root: str, *keep: str) -> DataFrame:
     scans = intake.accepted_scans(_prepared_sessions(spark, root), *keep)
-    return intake.lookup_scans(scans, intake.stored_holders(tables.students(spark, root)))
+    roster = tables.students(spark, root)
+    return intake.lookup_scans(scans, intake.stored_holders(roster), roster)
 
 
 def session_receipts(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +185,7 @@ def _session_outcomes_with_ids(spark: SparkSession, root: str, prepared: DataFra
     students = tables.students(spark, root)
     start = tables.sessions(spark, root).agg(F.max("id")).first()[0] or 0
     load = intake.load_sessions(prepared, intake.stored_holders(students), int(start),
-                                intake.timestamp(LOAD_TIME))
+                                intake.timestamp(LOAD_TIME), holders_bound=students)
     return load.outcomes
 
 

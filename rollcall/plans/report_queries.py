@@ -160,7 +160,8 @@ def reject_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def _looked_up(spark: SparkSession, root: str, *keep: str) -> DataFrame:
     scans = intake.accepted_scans(_prepared(spark, root), *keep)
-    return intake.lookup_scans(scans, intake.stored_holders(tables.students(spark, root)))
+    roster = tables.students(spark, root)
+    return intake.lookup_scans(scans, intake.stored_holders(roster), roster)
 
 
 def match_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
