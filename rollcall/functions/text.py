@@ -52,7 +52,3 @@ def is_card(c: Column) -> Column:
     """True when the (already trimmed) value is 4 to 7 hexadecimal characters."""
     return F.coalesce(c.rlike(CARD_PATTERN), F.lit(False))
 
-
-def blank_to_empty(c: Column) -> Column:
-    """Null counts as the empty string, as in the request model."""
-    return F.coalesce(c, F.lit(""))

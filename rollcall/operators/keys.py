@@ -69,12 +69,6 @@ def number_rows(ordered: DataFrame, start: int, name: str) -> tuple[DataFrame, i
     return numbered, start + total
 
 
-def max_id(df: DataFrame, column: str = "id") -> int:
-    """Highest id in ``df`` (0 when empty); one small aggregation."""
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
-
-
 def assign_ids(df: DataFrame, order: list[str], start: int, name: str = "id") -> tuple[DataFrame, int]:
     """Number new rows ``start + 1, start + 2, ...`` in ``order``; returns the last id too."""
     return number_rows(in_order(df, *order), start, name)

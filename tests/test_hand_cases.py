@@ -276,3 +276,22 @@ def test_single_step_deletes(spark):
     roster, refused = integrity.delete_students(st, e, spark.createDataFrame([(1,), (3,)], "id long"))
     assert sorted(r.id for r in roster.select("id").collect()) == [1, 2]
     assert [r.id for r in refused.collect()] == [1]
+
+
+def test_lookup_and_match_scans(spark):
+    from rollcall.operators import roster
+
+    # Made-up scans: a known card, an unknown one, a zero-padded one and a repeat.
+    scans = spark.createDataFrame(
+        [(1, 0, "04AA"), (1, 1, "FFFF"), (1, 2, "004AA"), (2, 0, "04AA")],
+        "request_id long, scan_pos int, card_uid string")
+    students = spark.createDataFrame(ROSTER + [(9, "Later Holder", 3, "G-9", "04AA", datetime(2026, 1, 1, tzinfo=UTC))],
+                                     tables.STUDENT)
+    looked = {(r.request_id, r.scan_pos): (r.student_id, r.full_name)
+              for r in roster.lookup_students(scans, students).collect()}
+    assert looked == {(1, 0): (1, "Student One"), (1, 1): (None, None), (1, 2): (None, None),
+                      (2, 0): (1, "Student One")}
+    matched = sorted((r.request_id, r.scan_pos, r.student_id) for r in roster.match_scans(scans, students).collect())
+    assert matched == [(1, 0, 1), (2, 0, 1)]
+    unknown = sorted((r.request_id, r.scan_pos) for r in roster.unknown_scans(scans, students).collect())
+    assert unknown == [(1, 1), (1, 2)]
