@@ -161,6 +161,31 @@ def approx_distinct_students_per_room(events: DataFrame, sessions: DataFrame) ->
         F.count(F.lit(1)).alias("events"), distinct_estimate("student_id").alias("students_est"))
 
 
+def card_history(students: DataFrame, events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every roster holder of each card held by two or more roster rows.
+
+    One row per (card, holder): registration time, and the events stored for
+    that holder under that card (distinct, of existing sessions) with their
+    first and last real scan. ``credited`` says whether the holder is the one
+    scans are credited to (the lowest id holding the card).
+    """
+    shared = students.where(F.col("card_uid").isNotNull()).groupBy("card_uid").agg(
+        F.count(F.lit(1)).alias("_holders"), F.min("id").alias("_credited")).where(F.col("_holders") > 1)
+    holders = students.join(shared, "card_uid", "left_semi").select(
+        "card_uid", F.col("id").alias("student_id"), F.col("created_at").alias("registered_at"))
+    scanned = events_with_sessions(events, sessions).groupBy("card_uid", "student_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min(_non_zero(F.col("scanned_at"))).alias("first_scan"),
+        F.max(_non_zero(F.col("scanned_at"))).alias("last_scan"))
+    return (
+        holders.join(scanned, ["card_uid", "student_id"], "left")
+        .join(shared.select("card_uid", "_credited"), "card_uid")
+        .select("card_uid", "student_id", "registered_at",
+                F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "first_scan", "last_scan",
+                (F.col("student_id") == F.col("_credited")).alias("credited"))
+    )
+
+
 # ---------------------------------------------------------------- scan times
 
 

@@ -112,6 +112,12 @@ def room_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     return reports.room_peak_concurrency(se)
 
 
+def card_history(spark: SparkSession, root: str) -> DataFrame:
+    """Holders of cards registered to more than one roster row, with their scans."""
+    st, se, ev = _stored(spark, root)
+    return reports.card_history(st, ev, se)
+
+
 def reader_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Stored sessions whose reader was in another session at the same time."""
     _, se, _ = _stored(spark, root)
