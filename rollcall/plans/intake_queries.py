@@ -55,7 +55,7 @@ DECODED_STUDENT_COLUMNS = ("request_id", "decoded", "full_name", "course", "grou
 def _decode_job(spark: SparkSession, decoded: DataFrame, columns: tuple[str, ...], label: str,
                 out: str | None) -> DataFrame:
     out = out or new_scratch_folder(spark, label)
-    rows = decoded.dropDuplicates(["request_id"])
+    rows = materialize(decoded.dropDuplicates(["request_id"]))
     rows.where(~F.col("decoded")).select("request_id", "received_at", "body").write.mode(
         "errorifexists").parquet(f"{out}/quarantine")
     return _write_and_read(rows.select(*columns), f"{out}/typed")
