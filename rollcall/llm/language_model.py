@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +38,25 @@ LEVELS = 128
 ROUNDS = 100
 TEST_FOLDS, TEST_FOLD = 5, 1
 
-BLOCK = """block string, doc_ids array<long>, held_out array<boolean>, lengths array<int>, hashes binary, tokens binary,
+BLOCK = """block string, doc_ids array<long>, held_out array<boolean>, lengths array<int>, vocabulary binary, tokens binary,
     train_tokens long"""
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers below 2**32, mostly small ones, in few bytes: compressed one byte plane after the other."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def pack_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """Documents as arrays of word numbers, some megabytes of text to a row.
 
-    ``hashes`` are the 64-bit hashes of the block's words, ``tokens`` index them; every text closes with an end.
+    ``tokens`` number the words of the block's ``vocabulary``; every text closes with an end.
     """
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,14 +68,14 @@ def pack_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
                     numbers[word] = len(numbers)
                 words.append(END)
                 texts.append(np.fromiter(map(numbers.__getitem__, words), "<u4", len(words)))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), "<u8", len(numbers))
             lengths, held = [len(text) for text in texts], batch["held_out"].to_pylist()
             yield pa.RecordBatch.from_pydict({
                 "block": [uuid.uuid4().hex], "doc_ids": [batch["doc_id"].to_pylist()], "held_out": [held],
-                "lengths": [lengths], "hashes": [hashes.tobytes()], "tokens": [np.concatenate(texts).tobytes()],
+                "lengths": [lengths], "tokens": [squeeze(np.concatenate(texts))],
+                "vocabulary": [zstandard.ZstdCompressor(level=1).compress(b"\n".join(numbers))],
                 "train_tokens": [sum(length for length, out in zip(lengths, held) if not out)]},
                 pa.schema([("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-                           ("lengths", pa.list_(pa.int32())), ("hashes", pa.binary()), ("tokens", pa.binary()),
+                           ("lengths", pa.list_(pa.int32())), ("vocabulary", pa.binary()), ("tokens", pa.binary()),
                            ("train_tokens", pa.int64())]))
 
     return docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out")).mapInArrow(each, BLOCK)
@@ -72,15 +84,16 @@ def pack_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
 class Keys:
     """A block's distinct words and word pairs with the groups that count them, always in the same order."""
 
-    def __init__(self, hashes: bytes, tokens: bytes, lengths: np.ndarray, held_out: np.ndarray, groups: int) -> None:
-        words = np.frombuffer(hashes, "<u8")
-        tokens = np.frombuffer(tokens, "<u4").astype(np.int64)
+    def __init__(self, vocabulary: bytes, tokens: bytes, lengths: np.ndarray, held_out: np.ndarray, groups: int) -> None:
+        vocabulary = zstandard.ZstdDecompressor().decompress(vocabulary).split(b"\n")
+        words = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), "<u8", len(vocabulary))
+        tokens = unsqueeze(tokens).astype(np.int64)
         # The first word of a text follows an end, as if the texts stood in a row.
         before = np.concatenate([[0], tokens[:-1]])
         trained = np.repeat(~held_out, lengths)
         pairs, self.pair_of = np.unique(before * len(words) + tokens, return_inverse=True)
         left, right = np.divmod(pairs, len(words))
-        self.word_of, self.before = tokens, before
+        self.word_of = tokens
         mixed = (words[left] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[right] + (words[left] >> np.uint64(29)))
         mixed *= np.uint64(0xBF58476D1CE4E5B9)
         self.parts = []
@@ -91,26 +104,25 @@ class Keys:
             self.parts.append((kind, keys, np.bincount(index[trained], minlength=len(keys)), order, ends))
 
     def requests(self) -> Iterator[tuple[int, int, bytes, bytes]]:
-        """Kind, group, keys and training counts; 48 bits tell a group's keys apart, as groups grow in number with them."""
+        """Kind, group, keys and training counts; 40 bits tell a group's keys apart, as groups grow in number with them."""
         for kind, keys, counts, order, ends in self.parts:
             for group, (start, end) in enumerate(zip(ends, ends[1:])):
                 if end > start:
                     own = order[start:end]
-                    yield (kind, group, keys[own].view(np.uint8).reshape(-1, 8)[:, :6].tobytes(),
-                           counts[own].astype("<u4").tobytes())
+                    yield (kind, group, keys[own].view(np.uint8).reshape(-1, 8)[:, :5].tobytes(), squeeze(counts[own]))
 
     def totals(self, answers: dict[tuple[int, int], bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The corpus counts of each word and of each pair with the word before it, in text order."""
         found = []
         for kind, keys, _, order, _ in self.parts:
             counts = np.empty(len(keys), "<u4")
-            counts[order] = np.frombuffer(b"".join(answers[key] for key in sorted(answers) if key[0] == kind), "<u4")
+            counts[order] = np.concatenate([unsqueeze(answers[key]) for key in sorted(answers) if key[0] == kind])
             found.append(counts)
         return found[0][self.word_of], found[1][self.pair_of]
 
 
 def _keys_of(row: object, groups: int) -> Keys:
-    return Keys(row.hashes, row.tokens, np.asarray(row.lengths), np.asarray(row.held_out, bool), groups)
+    return Keys(row.vocabulary, row.tokens, np.asarray(row.lengths), np.asarray(row.held_out, bool), groups)
 
 
 def corpus_counts(blocks: DataFrame, groups: int) -> DataFrame:
@@ -126,13 +138,13 @@ def corpus_counts(blocks: DataFrame, groups: int) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["block", "kind", "group", "keys", "counts"])
 
     def answer(frame: pd.DataFrame) -> pd.DataFrame:
-        sizes = [len(counts) // 4 for counts in frame["counts"]]
+        sizes = [len(keys) // 5 for keys in frame["keys"]]
         keys = np.zeros((sum(sizes), 8), np.uint8)
-        keys[:, :6] = np.frombuffer(b"".join(frame["keys"]), np.uint8).reshape(-1, 6)
+        keys[:, :5] = np.frombuffer(b"".join(frame["keys"]), np.uint8).reshape(-1, 5)
         _, index = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        totals = np.bincount(index, np.frombuffer(b"".join(frame["counts"]), "<u4")).astype("<u4")
+        totals = np.bincount(index, np.concatenate([unsqueeze(counts) for counts in frame["counts"]])).astype("<u4")
         kind, group = int(frame["kind"].iloc[0]), int(frame["group"].iloc[0])
-        rows = [(block, kind, group, totals[own].tobytes(), 0)
+        rows = [(block, kind, group, squeeze(totals[own]), 0)
                 for block, own in zip(frame["block"], np.split(index, np.cumsum(sizes)[:-1]))]
         if kind == 0:
             rows.append(("", kind, group, b"", int(np.count_nonzero(totals))))
@@ -144,7 +156,7 @@ def corpus_counts(blocks: DataFrame, groups: int) -> DataFrame:
             return pd.DataFrame([([], [], [], b"", b"", int(answers["types"].sum()))], columns=columns)
         row = next(frame.itertuples())
         words, pairs = _keys_of(row, groups).totals(dict(zip(zip(answers["kind"], answers["group"]), answers["totals"])))
-        return pd.DataFrame([(row.doc_ids, row.held_out, row.lengths, words.tobytes(), pairs.tobytes(), 0)], columns=columns)
+        return pd.DataFrame([(row.doc_ids, row.held_out, row.lengths, squeeze(words), squeeze(pairs), 0)], columns=columns)
 
     asked = blocks.mapInPandas(ask, "block string, kind int, group int, keys binary, counts binary")
     answers = asked.groupBy("kind", "group").applyInPandas(
@@ -158,8 +170,8 @@ class Estimates:
 
     def __init__(self, row: object, end_count: int) -> None:
         self.lengths, self.held_out = np.asarray(row.lengths), np.asarray(row.held_out, bool)
-        self.words = np.frombuffer(row.words, "<u4").astype(float)
-        self.pairs = np.frombuffer(row.pairs, "<u4").astype(float)
+        self.words = unsqueeze(row.words).astype(float)
+        self.pairs = unsqueeze(row.pairs).astype(float)
         self.contexts = np.concatenate([[end_count], self.words[:-1]]).astype(float)
 
 
