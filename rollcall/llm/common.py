@@ -61,5 +61,5 @@ def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
 
 
 def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not in ``ids``; rows without an id stay."""
-    return docs.join(bounded_broadcast(ids), "doc_id", "left_anti")
+    """Documents whose ``doc_id`` is not in ``ids``, which is computed once; rows without an id stay."""
+    return docs.join(bounded_broadcast(materialize(ids, "dropped")), "doc_id", "left_anti")

@@ -24,7 +24,7 @@ MODEL_WORDS = 100_000
 MODEL_GRAMS = 200_000
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 UNDETERMINED = "und"
 TEST_FOLDS, TEST_FOLD = 4, 2
 

@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 CLASS_TOKENS = 8
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED_WORD = 40
 # Pieces of one length class that are ranked in one task.
 RANKED_TOGETHER = 100_000

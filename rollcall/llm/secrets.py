@@ -123,7 +123,8 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             span.start < done.at, '', concat(substring(text, cast(done.at + 1 as int), cast(span.start - done.at as int)),
             '{mask}')))), 'at', greatest(done.at, span.end)),
           done -> concat(done.text, substring(text, cast(done.at + 1 as int))))""")
-    found = bounded_broadcast(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans"), 200_000)
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
+    found = bounded_broadcast(materialize(found, "secrets"), 200_000)
     joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
     cleaned = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(pieces))
     if "n_chars" in docs.columns:

@@ -34,7 +34,7 @@ STEMS = (4, 5, 6, 8)
 # A word is compared with a landmark if it has this share of its letters.
 COMMON_LETTERS = 0.75
 LONGEST = 24
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 EDGES = ".,;:!?\"'()[]{}|<>«»¿¡…“”„*-_"
 SPELLED_OUT = re.compile(r"(?<!\w)\w(?:[\W_]\w(?!\w)){3,}")
 TEST_FOLDS, TEST_FOLD = 5, 0
