@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -29,7 +30,6 @@ CLASS_TOKENS = 8
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 300_000
-LONGEST_CACHED_WORD = 40
 # Pieces of one length class that are ranked in one task.
 RANKED_TOGETHER = 100_000
 
@@ -40,8 +40,8 @@ CONTROL_SPACE = re.compile("[\x1c-\x1f]")
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that drops white space.
 
-    Such a tokenizer encodes each word on its own, so the ids of words are
-    remembered, as little-endian unsigned 32-bit integers.
+    Such a tokenizer encodes each word on its own, so the ids of words are remembered, as little-endian unsigned
+    32-bit integers. If it also ignores case and splits off punctuation, words that differ only in these are encoded once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -49,22 +49,35 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known: dict[str, bytes] = {}
+        whole, *parts = self._encode(["Word.", "word", "."])
+        self.splits = whole == b"".join(parts)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(each.ids, "<u4").tobytes() for each in found]
+        return [array("I", each.ids).tobytes() for each in found]
+
+    def _stem(self, word: str) -> tuple[str, str]:
+        """A word without its case and final stop or comma, as far as this leaves its ids alone; and that mark."""
+        if not self.splits or not word.isascii():
+            return word, ""
+        if word[-1] in ".," and word[-2:-1].isalnum():
+            return word[:-1].lower(), word[-1]
+        return word.lower(), ""
+
+    def _learn(self, words: set[str]) -> None:
+        stems = {word: self._stem(word) for word in words}
+        new = list({part for pair in stems.values() for part in pair if part}.difference(self.known))
+        self.known.update(zip(new, self._encode(new)))
+        self.known[""] = b""
+        self.known.update({word: self.known[stem] + self.known[mark] for word, (stem, mark) in stems.items()})
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         words = [None if CONTROL_SPACE.search(text) else text.split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list(set().union(*filter(None, words)).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(set().union(*filter(None, words)).difference(self.known))
         for text, parts in zip(texts, words):
             yield self._encode([text])[0] if parts is None else b"".join(map(self.known.__getitem__, parts))
-        for word in new:
-            if len(word) > LONGEST_CACHED_WORD:
-                del self.known[word]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
