@@ -33,7 +33,18 @@ def parse_rfc3339(text: Column) -> Column:
     Null when the text does not have the RFC 3339 shape or names an impossible
     date or time. A bare date or a time without zone is refused.
     """
-    return F.when(text.rlike(RFC3339_PATTERN), text.try_cast("timestamp"))
+    parsed = F.coalesce(text.try_cast("timestamp"), _with_far_zone(text))
+    return F.when(text.rlike(RFC3339_PATTERN), parsed)
+
+
+def _with_far_zone(text: Column) -> Column:
+    """Parse a time whose zone lies beyond the 18 hours that timestamps in text may have, but within 23:59."""
+    zone = F.right(text, F.lit(6))
+    minutes = zone.substr(2, 2).try_cast("int") * 60 + zone.substr(5, 2).try_cast("int")
+    valid = zone.rlike(r"\A[+-](1[89]|2[0-3]):[0-5][0-9]\z")
+    local = F.concat(text.substr(F.lit(1), F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    ahead = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
+    return F.when(valid, F.timestamp_micros(F.unix_micros(local) - ahead.cast("long") * 60_000_000))
 
 
 def floor_div(value: Column, unit: int) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.keys import materialize
+
 # Rows a lookup side may have to be broadcast to every executor. The sides
 # broadcast here are narrow (a card, an id and a few short fields), so this
 # bounds the broadcast to tens of megabytes. Larger sides fall back to a
@@ -26,8 +28,11 @@ def bounded_broadcast(small: DataFrame, rows: int = BROADCAST_ROW_LIMIT,
 
     ``upper_bound``, when given, is a cheaper DataFrame with at least as many
     rows as ``small`` (say, the raw table ``small`` aggregates), counted in
-    its place. Otherwise ``small`` is returned as is and the planner shuffles
-    both sides.
+    its place. Otherwise both sides are shuffled. An aggregate is then written
+    and read back first, because AQE splits the hot keys of a join only where no
+    aggregation sits directly below it.
     """
     probe = small if upper_bound is None else upper_bound
-    return F.broadcast(small) if has_at_most(probe, rows) else small
+    if has_at_most(probe, rows):
+        return F.broadcast(small)
+    return small if upper_bound is None else materialize(small)

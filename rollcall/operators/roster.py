@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import WIDE_BROADCAST_ROW_LIMIT, bounded_broadcast
+from rollcall.operators.keys import materialize
 
 
 def roster_cards(students: DataFrame) -> DataFrame:
@@ -68,13 +69,13 @@ def card_conflicts(candidates: DataFrame, students: DataFrame) -> DataFrame:
     ``candidates`` are valid, distinct registrations (request_id, card_uid).
     A card on the roster is taken by its lowest-id holder; otherwise the
     lowest request_id among candidates claims it and every later candidate
-    conflicts with that one. Only the per-card minimum is shuffled, so a card
-    sent by many requests is no hot spot.
+    conflicts with that one. The per-card tables are written before they are
+    joined, so AQE can split a card sent by many requests.
     """
     first_claim = candidates.groupBy("card_uid").agg(F.min("request_id").alias("first_request_id"))
-    holders = roster_cards(students).select("card_uid", F.col("student_id").alias("taken_by_student_id"))
+    holders = card_holders(students).withColumnRenamed("student_id", "taken_by_student_id")
     decided = (
-        candidates.join(first_claim, "card_uid", "left")
+        candidates.join(materialize(first_claim), "card_uid", "left")
         .join(holders, "card_uid", "left")
         .withColumn(
             "taken_by_request_id",

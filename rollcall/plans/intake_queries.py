@@ -129,7 +129,7 @@ def card_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_sessions(spark: SparkSession, root: str, store: str | None = None,
-                    now: str = LOAD_TIME, batch_id: int = 1) -> DataFrame:
+                    now: str = LOAD_TIME, batch_id: str | None = None) -> DataFrame:
     """Load uploads into sessions and events; one outcome per request."""
     configure(spark)
     st = open_store(spark, root, store or new_scratch_folder(spark, "ingest-sessions"))
@@ -137,7 +137,7 @@ def ingest_sessions(spark: SparkSession, root: str, store: str | None = None,
 
 
 def register_students(spark: SparkSession, root: str, store: str | None = None,
-                      now: str = LOAD_TIME, batch_id: int = 1) -> DataFrame:
+                      now: str = LOAD_TIME, batch_id: str | None = None) -> DataFrame:
     """Register students into the roster; one outcome per request."""
     configure(spark)
     st = open_store(spark, root, store or new_scratch_folder(spark, "register-students"))
@@ -145,7 +145,7 @@ def register_students(spark: SparkSession, root: str, store: str | None = None,
 
 
 def replay_intake(spark: SparkSession, root: str, store: str | None = None,
-                  now: str = LOAD_TIME, batch_id: int = 1) -> DataFrame:
+                  now: str = LOAD_TIME, batch_id: str | None = None) -> DataFrame:
     """Both logs in request order, as a one-request-at-a-time intake would run them."""
     configure(spark)
     st = open_store(spark, root, store or new_scratch_folder(spark, "replay-intake"))

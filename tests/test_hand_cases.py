@@ -20,56 +20,62 @@ from rollcall.sources import tables
 NOW = "2026-04-01T00:00:00Z"
 UTC = timezone.utc
 
+# An evening lab: Ines scans in and out, and a guest without a registered card comes along.
+INES, OTTO = "7F3C", "19E0B2"
+GUEST = "D00D9"
 ROSTER = [
-    (1, "Student One", 1, "G-1", "04AA", datetime(2025, 9, 1, tzinfo=UTC)),
-    (2, "Student Two", 4, "G-2", "04CCDD3", datetime(2025, 9, 1, tzinfo=UTC)),
-    (3, "Student Three", 2, "G-1", "BEEF", datetime(2030, 1, 1, tzinfo=UTC)),
+    (1, "Ines", 1, "BIO-1", INES, datetime(2025, 9, 1, tzinfo=UTC)),
+    (2, "Otto", 4, "CHEM-7", OTTO, datetime(2025, 9, 1, tzinfo=UTC)),
+    (3, "Pia", 2, "BIO-1", "BEEF", datetime(2030, 1, 1, tzinfo=UTC)),
 ]
-
 BASE_SESSION = {
-    "room": "A-101", "source": "scanner-1",
-    "started_at": "2026-03-26T09:00:00Z", "finished_at": "2026-03-26T10:30:00Z",
-    "scans": [{"card_uid": "04AA", "scanned_at": "2026-03-26T09:10:00Z"},
-              {"card_uid": "04CCDD3", "scanned_at": "2026-03-26T09:12:00Z"}],
+    "source": "Door East", "room": "Wet Lab",
+    "scans": [{"scanned_at": "2026-02-17T18:02:11+01:00", "card_uid": INES},
+              {"scanned_at": "2026-02-17T18:02:40+01:00", "card_uid": GUEST},
+              {"scanned_at": "2026-02-17T20:31:05+01:00", "card_uid": INES}],
+    "started_at": "2026-02-17T18:00:00+01:00", "finished_at": "2026-02-17T20:30:00+01:00",
 }
+BASE_RECEIPT = (2, [GUEST])
 BASE_STUDENT = {"full_name": "Student Four", "course": 2, "group_name": "G-3", "card_uid": "C0DE"}
 
-# (case, change to the base upload, expected "saved not_found" or error message)
+# (case, change to the base upload, expected saved scans and unknown cards, or error message)
 SESSION_CASES = [
-    ("A1", {}, (2, [])),
-    ("A2", {"scans": [{"card_uid": "\t04aa "}]}, (1, [])),
-    ("A3", {"scans": [{"card_uid": "04AA"}, {"card_uid": "04AA"}]}, (2, [])),
-    ("A4", {"scans": [{"card_uid": "ffff"}, {"card_uid": "04AA"}, {"card_uid": "0000"}, {"card_uid": "FFFF"}]},
-     (1, ["FFFF", "0000", "FFFF"])),
-    ("A5", {"scans": [{"card_uid": "004AA"}]}, (0, ["004AA"])),
-    ("A6", {"scans": [{"card_uid": "BEEF", "scanned_at": "2020-01-01T00:00:00Z"}]}, (1, [])),
-    ("A7", {"finished_at": "2026-03-26T12:00:00+03:00"}, (2, [])),
-    ("A8", {"extra": 1}, (2, [])),
-    ("A9", {"room": "  ", "source": ""}, "room is empty"),
-    ("A10", {"source": None}, "source is empty"),
-    ("A11", {"started_at": None, "finished_at": None}, "finished_at is zero"),
-    ("A12", {"started_at": "0001-01-01T00:00:00Z"}, "started_at is zero"),
-    ("A13", {"finished_at": "2026-03-26T08:59:59Z"}, "finished_at must be greater than or equal to started_at"),
-    ("A14", {"scans": []}, "scans is empty"),
-    ("A15", {"scans": None}, "scans is empty"),
-    ("A16", {"scans": [{"card_uid": "04AA"}, {"card_uid": "04A"}]}, "invalid card_uid format"),
-    ("A17", {"scans": [{"card_uid": "04CCDD33"}]}, "invalid card_uid format"),
-    ("A18", {"scans": [None]}, "invalid card_uid format"),
-    ("A19", {"scans": [{"card_uid": "ﬀaa"}]}, "invalid card_uid format"),
-    ("A20", {"scans": [{"card_uid": 1234}]}, "invalid request body"),
-    ("A21", {"started_at": "2026-03-26T09:00:00"}, "invalid request body"),
+    ("as sent", {}, BASE_RECEIPT),
+    ("white space and lower case in a card", {"scans": [{"card_uid": " 19e0b2\n"}]}, (1, [])),
+    ("unknown cards in scan order, repeats kept",
+     {"scans": [{"card_uid": GUEST}, {"card_uid": OTTO}, {"card_uid": "abcd"}, {"card_uid": GUEST.lower()}]},
+     (1, [GUEST, "ABCD", GUEST])),
+    ("a zero in front makes another card", {"scans": [{"card_uid": "0" + INES}]}, (0, ["0" + INES])),
+    ("scan long before the lesson", {"scans": [{"card_uid": "BEEF", "scanned_at": "2020-01-01T00:00:00Z"}]}, (1, [])),
+    ("end in another zone", {"finished_at": "2026-02-18T06:30:00+13:00"}, BASE_RECEIPT),
+    ("end in a zone beyond 18 hours", {"finished_at": "2026-02-18T16:00:00+22:30"}, BASE_RECEIPT),
+    ("field nobody asked for", {"weather": "rain"}, BASE_RECEIPT),
+    ("blank room before empty source", {"room": "\t", "source": ""}, "room is empty"),
+    ("null source", {"source": None}, "source is empty"),
+    ("no times at all", {"started_at": None, "finished_at": None}, "finished_at is zero"),
+    ("zero start", {"started_at": "0001-01-01T00:00:00Z"}, "started_at is zero"),
+    ("ends a second early", {"finished_at": "2026-02-17T16:59:59Z"},
+     "finished_at must be greater than or equal to started_at"),
+    ("empty scans", {"scans": []}, "scans is empty"),
+    ("null scans", {"scans": None}, "scans is empty"),
+    ("three characters", {"scans": [{"card_uid": OTTO}, {"card_uid": "7F3"}]}, "invalid card_uid format"),
+    ("eight characters", {"scans": [{"card_uid": "19E0B219"}]}, "invalid card_uid format"),
+    ("null scan", {"scans": [None]}, "invalid card_uid format"),
+    ("ligature that upper-cases to FF", {"scans": [{"card_uid": "ﬀaa"}]}, "invalid card_uid format"),
+    ("number for a card", {"scans": [{"card_uid": 1234}]}, "invalid request body"),
+    ("time without a zone", {"started_at": "2026-02-17T18:00:00"}, "invalid request body"),
 ]
 
 WHOLE_BODIES = [
     ("", "invalid request body"),
     (json.dumps(BASE_SESSION)[:40], "invalid request body"),
-    ("{'room': 'A-101'}", "invalid request body"),
+    ("{'room': 'Wet Lab'}", "invalid request body"),
     ("[]", "invalid request body"),
     ('{"room": "' + "x" * 1_048_600 + '"}', "invalid request body"),
     ("null", "room is empty"),
     ("{}", "room is empty"),
-    (json.dumps(BASE_SESSION) + " and then some text", (2, [])),
-    (json.dumps(BASE_SESSION).replace('"room"', '"ROOM"'), (2, [])),
+    (json.dumps(BASE_SESSION) + " and then some text", BASE_RECEIPT),
+    (json.dumps(BASE_SESSION).replace('"room"', '"ROOM"'), BASE_RECEIPT),
 ]
 
 STUDENT_CASES = [
@@ -83,8 +89,8 @@ STUDENT_CASES = [
     ("B8", {"course": None}, "invalid course"),
     ("B9", {"course": 5}, "invalid course"),
     ("B10", {"course": 70000}, "invalid course"),
-    ("B11", {"full_name": "", "card_uid": "04AA"}, "full name empty"),
-    ("B12", {"card_uid": "04aa"}, "student with this card_uid already exists"),
+    ("B11", {"full_name": "", "card_uid": INES}, "full name empty"),
+    ("B12", {"card_uid": INES.lower()}, "student with this card_uid already exists"),
     ("B13", {"course": "2"}, "invalid request body"),
     ("B14", {"course": 2.0}, "invalid request body"),
 ]
@@ -128,7 +134,7 @@ def test_session_cases(spark, tmp_path):
     outcomes = Q.ingest_sessions(spark, root, store=str(tmp_path / "store"), now=NOW)
     _check_session_outcomes(outcomes, cases)
     sessions = new_rows(open_store(spark, root, str(tmp_path / "store")), "attendance_session")
-    assert {r.room for r in sessions.collect()} == {"a-101"}
+    assert {r.room for r in sessions.collect()} == {"wet lab"}
 
 
 def test_whole_body_cases(spark, tmp_path):
@@ -194,19 +200,19 @@ def test_same_upload_twice_makes_two_sessions(spark, tmp_path):
 
 def test_registration_after_upload_adds_no_events(spark, tmp_path):
     root = _root(spark, str(tmp_path / "data"),
-                 sessions=[(1, _body(BASE_SESSION, {"scans": [{"card_uid": "004AA"}]}))],
-                 students=[(2, _body(BASE_STUDENT, {"card_uid": "004AA"}))])
+                 sessions=[(1, _body(BASE_SESSION, {"scans": [{"card_uid": "0" + INES}]}))],
+                 students=[(2, _body(BASE_STUDENT, {"card_uid": "0" + INES}))])
     store = str(tmp_path / "store")
     got = {r.request_id: r for r in Q.replay_intake(spark, root, store=store, now=NOW).collect()}
-    assert (got[1].code, got[1].saved_events, list(got[1].not_found_cards)) == (201, 0, ["004AA"])
+    assert (got[1].code, got[1].saved_events, list(got[1].not_found_cards)) == (201, 0, ["0" + INES])
     assert got[2].code == 201
     assert new_rows(open_store(spark, root, store), "attendance_event").count() == 0
 
 
 def test_registration_before_upload_is_matched_in_replay(spark, tmp_path):
     root = _root(spark, str(tmp_path / "data"),
-                 sessions=[(2, _body(BASE_SESSION, {"scans": [{"card_uid": "004AA"}, {"card_uid": "004aa"}]}))],
-                 students=[(1, _body(BASE_STUDENT, {"card_uid": "004AA"}))])
+                 sessions=[(2, _body(BASE_SESSION, {"scans": [{"card_uid": "0" + INES}, {"card_uid": "0" + INES.lower()}]}))],
+                 students=[(1, _body(BASE_STUDENT, {"card_uid": "0" + INES}))])
     store = str(tmp_path / "store")
     got = {r.request_id: r for r in Q.replay_intake(spark, root, store=store, now=NOW).collect()}
     assert (got[2].saved_events, list(got[2].not_found_cards)) == (2, [])
@@ -215,15 +221,15 @@ def test_registration_before_upload_is_matched_in_replay(spark, tmp_path):
     assert {e.student_id for e in events} == {4}
 
 
-def _stored_after_a1():
-    when = datetime(2026, 3, 26, 9, tzinfo=UTC)
-    sessions = [(1, "a-101", "scanner-1", when, when.replace(hour=10), when)]
-    events = [(1, 1, 1, "04AA", when, when), (2, 1, 2, "04CCDD3", when, when)]
+def _stored_lab():
+    when = datetime(2026, 2, 17, 17, tzinfo=UTC)
+    sessions = [(1, "wet lab", "door east", when, when.replace(hour=19), when)]
+    events = [(1, 1, 1, INES, when, when), (2, 1, 2, OTTO, when, when)]
     return sessions, events
 
 
 def test_delete_session_takes_its_events(spark, tmp_path):
-    sessions, events = _stored_after_a1()
+    sessions, events = _stored_lab()
     root = _root(spark, str(tmp_path / "data"), stored_sessions=sessions, stored_events=events,
                  deletions=[(1, datetime(2026, 4, 2, tzinfo=UTC), 1, None, "office")])
     out = str(tmp_path / "out")
@@ -234,7 +240,7 @@ def test_delete_session_takes_its_events(spark, tmp_path):
 
 
 def test_delete_student_refused_while_referenced(spark, tmp_path):
-    sessions, events = _stored_after_a1()
+    sessions, events = _stored_lab()
     at = datetime(2026, 4, 2, tzinfo=UTC)
     root = _root(spark, str(tmp_path / "data"), stored_sessions=sessions, stored_events=events,
                  deletions=[(1, at, None, 1, "office"), (2, at, None, 3, "office"), (3, at, None, 3, "office"),
@@ -247,11 +253,11 @@ def test_delete_student_refused_while_referenced(spark, tmp_path):
 
 
 def test_audit_finds_exactly_the_planted_violations(spark, tmp_path):
-    sessions, events = _stored_after_a1()
+    sessions, events = _stored_lab()
     when = sessions[0][3]
-    roster = ROSTER + [(4, "Planted", 5, "G-9", "04AA", when)]
+    roster = ROSTER + [(4, "Planted", 5, "G-9", INES, when)]
     sessions = sessions + [(2, "b-1", "r-1", when, None, when)]
-    events = events + [(3, 99, 1, "04AA", when, when)]
+    events = events + [(3, 99, 1, INES, when, when)]
     folder = str(tmp_path / "data")
     _root(spark, folder, stored_sessions=sessions, stored_events=events)
     spark.createDataFrame(roster, tables.STUDENT).write.mode("overwrite").parquet(f"{folder}/student.parquet")
@@ -267,7 +273,7 @@ def test_audit_finds_exactly_the_planted_violations(spark, tmp_path):
 def test_single_step_deletes(spark):
     from rollcall.operators import integrity
 
-    sessions, events = _stored_after_a1()
+    sessions, events = _stored_lab()
     s = spark.createDataFrame(sessions, tables.ATTENDANCE_SESSION)
     e = spark.createDataFrame(events, tables.ATTENDANCE_EVENT)
     st = spark.createDataFrame(ROSTER, tables.STUDENT)
@@ -283,14 +289,14 @@ def test_lookup_and_match_scans(spark):
 
     # Made-up scans: a known card, an unknown one, a zero-padded one and a repeat.
     scans = spark.createDataFrame(
-        [(1, 0, "04AA"), (1, 1, "FFFF"), (1, 2, "004AA"), (2, 0, "04AA")],
+        [(1, 0, INES), (1, 1, "FFFF"), (1, 2, "0" + INES), (2, 0, INES)],
         "request_id long, scan_pos int, card_uid string")
-    students = spark.createDataFrame(ROSTER + [(9, "Later Holder", 3, "G-9", "04AA", datetime(2026, 1, 1, tzinfo=UTC))],
+    students = spark.createDataFrame(ROSTER + [(9, "Later Holder", 3, "G-9", INES, datetime(2026, 1, 1, tzinfo=UTC))],
                                      tables.STUDENT)
     looked = {(r.request_id, r.scan_pos): (r.student_id, r.full_name)
               for r in roster.lookup_students(scans, students).collect()}
-    assert looked == {(1, 0): (1, "Student One"), (1, 1): (None, None), (1, 2): (None, None),
-                      (2, 0): (1, "Student One")}
+    assert looked == {(1, 0): (1, "Ines"), (1, 1): (None, None), (1, 2): (None, None),
+                      (2, 0): (1, "Ines")}
     matched = sorted((r.request_id, r.scan_pos, r.student_id) for r in roster.match_scans(scans, students).collect())
     assert matched == [(1, 0, 1), (2, 0, 1)]
     unknown = sorted((r.request_id, r.scan_pos) for r in roster.unknown_scans(scans, students).collect())
