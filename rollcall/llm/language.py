@@ -55,6 +55,8 @@ class LanguageModel:
     @staticmethod
     def _logs(counts: np.ndarray) -> np.ndarray:
         """Smoothed log frequencies, relative to the mean language so that entries of any length can be mixed."""
+        if not counts.size:
+            return counts
         smooth = counts + SMOOTHING
         logs = np.log(smooth / smooth.sum(0))
         return logs - logs.mean(1, keepdims=True)

@@ -118,17 +118,17 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """
     found = find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
     pieces = F.expr(f"""
-        aggregate(spans, named_struct('text', '', 'at', 0L), (done, span) -> named_struct(
+        aggregate(_spans, named_struct('text', '', 'at', 0L), (done, span) -> named_struct(
           'text', if(span.end <= done.at, done.text, concat(done.text, if(
             span.start < done.at, '', concat(substring(text, cast(done.at + 1 as int), cast(span.start - done.at as int)),
             '{mask}')))), 'at', greatest(done.at, span.end)),
           done -> concat(done.text, substring(text, cast(done.at + 1 as int))))""")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
     found = bounded_broadcast(materialize(found, "secrets"), 200_000)
     joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    cleaned = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(pieces))
+    cleaned = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(pieces))
     if "n_chars" in docs.columns:
-        kept = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        kept = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         cleaned = cleaned.withColumn("n_chars", kept.cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
 
