@@ -31,7 +31,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 300_000
 # Pieces of one length class that are ranked in one task.
-RANKED_TOGETHER = 100_000
+RANKED_TOGETHER = 5_000
 
 # str.split() takes these for white space; tokenizers do not.
 CONTROL_SPACE = re.compile("[\x1c-\x1f]")
