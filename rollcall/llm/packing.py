@@ -9,7 +9,6 @@ pieces of each length class and deals them out to the patterns by their rank.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -34,7 +33,7 @@ CACHED_WORDS = 300_000
 RANKED_TOGETHER = 5_000
 
 # str.split() takes these for white space; tokenizers do not.
-CONTROL_SPACE = re.compile("[\x1c-\x1f]")
+CONTROL_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 class WordTokenizer:
@@ -72,7 +71,7 @@ class WordTokenizer:
         self.known.update({word: self.known[stem] + self.known[mark] for word, (stem, mark) in stems.items()})
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        words = [None if CONTROL_SPACE.search(text) else text.split() for text in texts]
+        words = [None if any(mark in text for mark in CONTROL_SPACE) else text.split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         self._learn(set().union(*filter(None, words)).difference(self.known))
