@@ -36,14 +36,15 @@ COMMON_LETTERS = 0.75
 LONGEST = 24
 CACHED_WORDS = 300_000
 EDGES = ".,;:!?\"'()[]{}|<>«»¿¡…“”„*-_"
-SPELLED_OUT = re.compile(r"(?<!\w)\w(?:[\W_]\w(?!\w)){3,}")
+# It starts with the character before the first letter, which makes the search several times faster.
+SPELLED_OUT = re.compile(r"\W\w(?:[\W_]\w(?!\w)){3,}")
 TEST_FOLDS, TEST_FOLD = 5, 0
 
 
 def words_of(text: str) -> list[str]:
     """Lower-case words at white space, and words spelled out letter by letter joined to one."""
     text = text.lower()
-    return text.split() + [re.sub(r"[\W_]", "", found) for found in SPELLED_OUT.findall(text)]
+    return text.split() + [re.sub(r"[\W_]", "", found) for found in SPELLED_OUT.findall(" " + text)]
 
 
 def _letters(words: list[str]) -> np.ndarray:
@@ -80,29 +81,38 @@ class Landmarks:
 
     @staticmethod
     def _masks(letters: np.ndarray) -> np.ndarray:
-        bits = np.uint64(1) << (letters % 64).astype(np.uint64)
-        return np.bitwise_or.reduce(np.where(letters > 0, bits, np.uint64(0)), axis=1)
+        """One bit for each letter of a word; the digits and a to z have bits of their own."""
+        masks = np.zeros(len(letters), np.uint64)
+        for column in letters.T:
+            masks |= np.where(column > 0, np.uint64(1) << ((column + (column >> 6) * 26) % 64).astype(np.uint64), np.uint64(0))
+        return masks
 
     def compare(self, words: list[str]) -> np.ndarray:
         """How much of each landmark (columns) the words hold, from 0 to 1; a long word counts by its closest stretch."""
-        parts, owner = [], []
-        for row, word in enumerate(words):
-            word = word.strip(EDGES)
-            for start in range(0, max(len(word) - LONGEST // 2, 1), LONGEST // 2):
-                parts.append(word[start:start + LONGEST])
-                owner.append(row)
+        parts, owner = [word.strip(EDGES) for word in words], list(range(len(words)))
+        for row, word in enumerate(parts[:]):
+            if len(word) > LONGEST:
+                starts = range(LONGEST // 2, len(word) - LONGEST // 2, LONGEST // 2)
+                parts += [word[start:start + LONGEST] for start in starts]
+                owner += [row] * len(starts)
         found = np.zeros((len(words), len(self.words)), np.float32)
         if not parts or not self.words:
             return found
         letters, owner = _letters(parts), np.array(owner)
         masks = self._masks(letters)
-        lengths = (letters > 0).sum(1)
-        for mark, (mask, least) in enumerate(zip(self.masks, self.least)):
-            near = np.flatnonzero((np.bitwise_count(masks & mask) >= least) & (lengths >= ORDER))
-            if len(near):
-                right = np.repeat(self.letters[mark:mark + 1, :len(self.words[mark])], len(near), 0)
-                held = np.minimum(_subsequences(letters[near], right) / self.norms[mark], 1)
-                np.maximum.at(found, (owner[near], mark), np.maximum(held - FLOOR, 0) / (1 - FLOOR))
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        # Words of like length are compared together, in blocks that fit a processor's cache.
+        order = np.argsort(lengths, kind="stable")
+        for block in np.array_split(order[lengths[order] >= ORDER], 1 + len(order) // 20_000):
+            own_masks, own_letters = masks[block], letters[block, :lengths[block].max(initial=0)]
+            for mark, (mask, least) in enumerate(zip(self.masks, self.least)):
+                near = np.flatnonzero(np.bitwise_count(own_masks & mask) >= least)
+                if len(near):
+                    # The kernel is symmetric, and a step for each letter of the landmark is the shorter way.
+                    left = np.broadcast_to(self.letters[mark, :len(self.words[mark])], (len(near), len(self.words[mark])))
+                    held = np.minimum(_subsequences(left, own_letters[near]) / self.norms[mark], 1)
+                    near = near[held > FLOOR]
+                    np.maximum.at(found, (owner[block[near]], mark), (held[held > FLOOR] - FLOOR) / (1 - FLOOR))
         return found
 
 
