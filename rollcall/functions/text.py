@@ -52,3 +52,14 @@ def is_card(c: Column) -> Column:
     """True when the (already trimmed) value is 4 to 7 hexadecimal characters."""
     return F.coalesce(c.rlike(CARD_PATTERN), F.lit(False))
 
+
+def html_safe_json(json_text: Column) -> Column:
+    """Escape <, > and & as the service's JSON encoder does (\\u003c, \\u003e, \\u0026)."""
+    out = F.replace(json_text, F.lit("&"), F.lit("\\u0026"))
+    out = F.replace(out, F.lit("<"), F.lit("\\u003c"))
+    return F.replace(out, F.lit(">"), F.lit("\\u003e"))
+
+
+def json_string(text: Column) -> Column:
+    """A JSON string literal for ``text``, escaped as the service escapes it."""
+    return html_safe_json(F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1))

@@ -47,6 +47,14 @@ def _with_far_zone(text: Column) -> Column:
     return F.when(valid, F.timestamp_micros(F.unix_micros(local) - ahead.cast("long") * 60_000_000))
 
 
+def rfc3339(c: Column) -> Column:
+    """An instant as RFC 3339 text in UTC, with a fraction only where it is not zero.
+
+    Needs the session time zone UTC, which ``session.configure`` sets.
+    """
+    return F.concat(F.replace(c.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def floor_div(value: Column, unit: int) -> Column:
     """Exact floor of ``value / unit`` for BIGINT values, negatives included."""
     return F.call_function("div", value - F.pmod(value, F.lit(unit)), F.lit(unit))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import rules as R
+from rollcall.functions.text import html_safe_json, json_string
 from rollcall.functions.times import utc_date
 from rollcall.operators import roster as roster_ops
 from rollcall.operators.keys import materialize
@@ -189,18 +190,6 @@ def _session_outcomes_with_ids(spark: SparkSession, root: str, prepared: DataFra
     return load.outcomes
 
 
-def html_safe_json(json_text):
-    """Escape <, > and & as the service's JSON encoder does (\\u003c, \\u003e, \\u0026)."""
-    out = F.replace(json_text, F.lit("&"), F.lit("\\u0026"))
-    out = F.replace(out, F.lit("<"), F.lit("\\u003c"))
-    return F.replace(out, F.lit(">"), F.lit("\\u003e"))
-
-
-def json_string(text):
-    """A JSON string literal for ``text``, escaped as the service escapes it."""
-    return html_safe_json(F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1))
-
-
 def render_body(code, error, session_id, saved_events, not_found_cards):
     """The service's JSON response body: outer keys sorted, one trailing newline."""
     data = html_safe_json(F.to_json(F.struct(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import rules as R
-from rollcall.operators import integrity, reports, uploads
+from rollcall.operators import export, follow_up, integrity, reports, uploads
 from rollcall.operators import roster as roster_ops
 from rollcall.plans import intake
 from rollcall.plans.intake_queries import LOAD_TIME
@@ -136,6 +138,27 @@ def approx_distinct_students_per_room(spark: SparkSession, root: str) -> DataFra
     return reports.approx_distinct_students_per_room(ev, se)
 
 
+def cards_in_two_rooms(spark: SparkSession, root: str) -> DataFrame:
+    """Scans of a student less than a minute after one in another room."""
+    _, se, ev = _stored(spark, root)
+    return follow_up.cards_in_two_rooms(ev, se)
+
+
+def student_absences(spark: SparkSession, root: str) -> DataFrame:
+    """Per student and ISO week: sessions of the study group and those missed."""
+    st, se, ev = _stored(spark, root)
+    return follow_up.student_absences(st, se, ev, tables.timetable(spark, root))
+
+
+def export_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the stored roster and sessions as request bodies that would create them again."""
+    st, se, ev = _stored(spark, root)
+    bodies = export.student_bodies(st).unionByName(export.session_bodies(se, ev))
+    path = f"{out or new_scratch_folder(spark, 'export')}/requests"
+    bodies.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- upload log
 
 
@@ -191,6 +214,11 @@ def unknown_card_report(spark: SparkSession, root: str) -> DataFrame:
     return uploads.unknown_card_report(_unknown(spark, root), tables.students(spark, root))
 
 
+def suggest_card_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Roster students whose card differs from an unknown scanned card in one character."""
+    return follow_up.suggest_card_owners(_unknown(spark, root), tables.students(spark, root), tables.events(spark, root))
+
+
 def recoverable_unknown_scans(spark: SparkSession, root: str) -> DataFrame:
     """Unknown scans whose card a created registration in the log holds."""
     students = tables.students(spark, root)
@@ -220,6 +248,22 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return integrity.constraint_violations(st, se, ev)
 
 
+def clean_stored_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the rows that keep every declared rule and, apart from them, the others with the rule they break.
+
+    The kept tables are written to ``out``, the others whole to
+    ``out/quarantine``. Returns the quarantined row ids and rules.
+    """
+    out = out or new_scratch_folder(spark, "clean-tables")
+    listed = []
+    for name, df in integrity.label_broken_rows(*_stored(spark, root)).items():
+        df.where("rule is null").drop("rule").write.mode("errorifexists").parquet(f"{out}/{name}")
+        df.where("rule is not null").write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
+        listed.append(spark.read.schema(df.schema).parquet(f"{out}/quarantine/{name}").select(
+            F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "rule"))
+    return reduce(DataFrame.unionByName, listed)
+
+
 def apply_deletions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply deletion requests in order; write the remaining tables; one result per request."""
     st, se, ev = _stored(spark, root)

@@ -51,6 +51,18 @@ DELETION_REQUEST = T.StructType([
     T.StructField("requested_by", T.StringType()),
 ])
 
+TIMETABLE = T.StructType([
+    T.StructField("lesson_id", T.LongType()),
+    T.StructField("group_name", T.StringType()),
+    T.StructField("room", T.StringType()),
+    T.StructField("weekday", T.IntegerType()),
+    T.StructField("start_time", T.IntegerType()),
+    T.StructField("end_time", T.IntegerType()),
+    T.StructField("term", T.StringType()),
+    T.StructField("first_day", T.DateType()),
+    T.StructField("last_day", T.DateType()),
+])
+
 SCHEMAS = {
     "student": STUDENT,
     "attendance_session": ATTENDANCE_SESSION,
@@ -58,6 +70,7 @@ SCHEMAS = {
     "session_requests": RAW_REQUEST,
     "student_requests": RAW_REQUEST,
     "deletion_requests": DELETION_REQUEST,
+    "timetable": TIMETABLE,
 }
 
 
@@ -94,6 +107,10 @@ def deletion_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "deletion_requests")
 
 
+def timetable(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "timetable")
+
+
 def read_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream, new files becoming new micro-batches.
 

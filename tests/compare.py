@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("student", "attendance_session", "attendance_event", "session_requests",
-          "student_requests", "deletion_requests")
+          "student_requests", "deletion_requests", "timetable")
 
 
 def _key(row):
