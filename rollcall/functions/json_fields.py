@@ -114,23 +114,24 @@ def time_value(values: Column) -> Column:
     return F.coalesce(last["at"], zero_time())
 
 
-def _general_scan(element: Column) -> Column:
+def _general_scan(item: Column) -> Column:
     """One scans element as ``(ok, card_uid, scanned_at)``, any key case.
 
-    A null element is a scan with an empty card and the zero time.
+    ``item`` holds the ``element`` and, for an object, its ``fields`` in
+    document order. A null element is a scan with an empty card and the zero
+    time.
     """
-    fields = F.map_entries(F.try_variant_get(element, "$", "map<string,variant>"))
-    cards = F.transform(F.filter(fields, lambda e: fold_key(e["key"]) == F.lit("card_uid")),
-                        lambda e: e["value"])
-    times = F.transform(F.filter(fields, lambda e: fold_key(e["key"]) == F.lit("scanned_at")),
-                        lambda e: e["value"])
-    ok = F.is_variant_null(element) | (fields.isNotNull() & text_ok(cards) & time_ok(times))
-    return F.struct(ok.alias("ok"), text_value(cards).alias("card_uid"),
-                    time_value(times).alias("scanned_at"))
+    def values(name: str) -> Column:
+        return F.transform(F.filter(item["fields"], lambda e: fold_key(e["key"]) == F.lit(name)), lambda e: e["value"])
+
+    cards, times = values("card_uid"), values("scanned_at")
+    ok = F.is_variant_null(item["element"]) | (item["fields"].isNotNull() & text_ok(cards) & time_ok(times))
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), F.coalesce(text_value(cards), F.lit("")).alias("card_uid"),
+                    F.coalesce(time_value(times), zero_time()).alias("scanned_at"))
 
 
 def _plain_schemas() -> list[str]:
-    """Element shapes read by direct path lookups: only exact lower-case keys.
+    """Element shapes that one typed read covers: only exact lower-case keys.
 
     Each of card_uid and scanned_at is absent, text or null; anything else
     (other key case, other keys, other types) takes the general path.
@@ -147,53 +148,54 @@ def _plain_schemas() -> list[str]:
 PLAIN_SCAN_SCHEMAS = _plain_schemas()
 
 
-def _scan_lookup(element: Column) -> Column:
-    """Stage 1: classify an element and read a plain one by path."""
-    plain = F.schema_of_variant(element).isin(*PLAIN_SCAN_SCHEMAS)
-    return F.struct(
-        plain.alias("plain"),
-        F.when(plain, F.try_variant_get(element, "$.card_uid", "string")).alias("card_text"),
-        F.when(plain, F.try_variant_get(element, "$.scanned_at", "string")).alias("time_text"),
-        F.when(~plain, _general_scan(element)).alias("general"),
-    )
+# Whole scan lists whose merged element shape is plain: one typed read covers them.
+PLAIN_LIST_SCHEMAS = [f"ARRAY<{shape}>" for shape in PLAIN_SCAN_SCHEMAS]
+PLAIN_LIST_TYPE = "array<struct<card_uid:string,scanned_at:string>>"
 
 
-def _scan_parse(x: Column) -> Column:
-    """Stage 2: parse a plain element's time once."""
-    return F.struct(x["plain"].alias("plain"), x["card_text"].alias("card_text"),
-                    x["time_text"].alias("time_text"), parse_rfc3339(x["time_text"]).alias("at"),
-                    x["general"].alias("general"))
+def _given_once(body: Column, typed: Column) -> Column:
+    """No scan of a list read into ``typed`` repeats a key or gives it as null.
 
+    Then each mention of a key in the body belongs to one value. A key may also
+    hide behind an escaped character, so bodies with those are not vouched for.
+    """
+    def balanced(name: str) -> Column:
+        mentions = F.length(body) - F.length(F.replace(body, F.lit(f'"{name}"'), F.lit("")))
+        return mentions == F.size(F.filter(typed, lambda e: e[name].isNotNull())) * (len(name) + 2)
 
-def _scan_result(x: Column) -> Column:
-    """Stage 3: ``(ok, card_uid, scanned_at)`` for either path."""
-    plain = F.struct(
-        (x["time_text"].isNull() | x["at"].isNotNull()).alias("ok"),
-        F.coalesce(x["card_text"], F.lit("")).alias("card_uid"),
-        F.coalesce(x["at"], zero_time()).alias("scanned_at"))
-    return F.when(x["plain"], plain).otherwise(x["general"])
+    return balanced("card_uid") & balanced("scanned_at") & ~F.contains(body, F.lit("\\u00"))
 
 
-# Whole scan lists whose merged element shape is plain: one typed read covers them.
-PLAIN_LIST_SCHEMAS = [f"ARRAY<{shape}>" for shape in PLAIN_SCAN_SCHEMAS]
-PLAIN_LIST_TYPE = "array<struct<card_uid:string,scanned_at:string>>"
+def _ordered_items(body: Column, value: Column, position: Column) -> Column:
+    """The elements of the ``position``-th ``scans`` value, objects with their ``fields`` in document order.
+
+    A VARIANT object keeps neither the order of its keys nor repeated ones, so
+    they are read from the value's own text. Null unless the value is an array.
+    """
+    members = F.map_entries(F.from_json(body, "MAP<STRING, STRING>", JSON_OPTIONS))
+    text = F.get(F.filter(members, lambda e: fold_key(e["key"]) == F.lit("scans")), position)["value"]
+    objects = F.from_json(text, "ARRAY<MAP<STRING, VARIANT>>", JSON_OPTIONS)
+    return F.zip_with(F.try_variant_get(value, "$", "array<variant>"), objects, lambda element, fields: F.struct(
+        element.alias("element"), F.map_entries(fields).alias("fields")))
 
 
-def scans_items(values: Column) -> Column:
+def scans_items(body: Column, values: Column) -> Column:
     """Each ``scans`` value as ``(is_null, plain, typed, items)``.
 
     One ``schema_of_variant`` per value (native, one pass) decides whether
     every element is null or an object with only lower-case text or null
     ``card_uid``/``scanned_at``; such a list is read in one typed step into
-    ``typed``. Any other array keeps its elements as variants in ``items``.
+    ``typed`` and is plain if no key repeats. Any other array keeps its
+    elements in ``items``.
     """
-    shaped = F.transform(values, lambda v: F.struct(v.alias("v"), F.schema_of_variant(v).alias("sch")))
-    return F.transform(shaped, lambda x: F.struct(
-        F.is_variant_null(x["v"]).alias("is_null"),
-        x["sch"].isin(*PLAIN_LIST_SCHEMAS).alias("plain"),
-        F.when(x["sch"].isin(*PLAIN_LIST_SCHEMAS), F.try_variant_get(x["v"], "$", PLAIN_LIST_TYPE)).alias("typed"),
-        F.when(~x["sch"].isin(*PLAIN_LIST_SCHEMAS), F.try_variant_get(x["v"], "$", "array<variant>"))
-        .alias("items")))
+    typed = F.transform(values, lambda v: F.struct(v.alias("v"), F.when(
+        F.schema_of_variant(v).isin(*PLAIN_LIST_SCHEMAS), F.try_variant_get(v, "$", PLAIN_LIST_TYPE)).alias("typed")))
+    judged = F.transform(typed, lambda x: F.struct(
+        x["v"].alias("v"), x["typed"].alias("typed"),
+        F.coalesce(_given_once(body, x["typed"]), F.lit(False)).alias("plain")))
+    return F.transform(judged, lambda x, i: F.struct(
+        F.is_variant_null(x["v"]).alias("is_null"), x["plain"].alias("plain"), x["typed"].alias("typed"),
+        F.when(~x["plain"] & ~F.is_variant_null(x["v"]), _ordered_items(body, x["v"], i)).alias("items")))
 
 
 def _typed_scans(typed: Column) -> Column:
@@ -219,7 +221,7 @@ def scans_resolved(items: Column) -> Column:
         x["is_null"].alias("is_null"),
         (x["plain"] | x["items"].isNotNull()).alias("is_array"),
         F.when(x["plain"], _typed_scans(x["typed"])).otherwise(
-            F.transform(F.transform(F.transform(x["items"], _scan_lookup), _scan_parse), _scan_result))
+            F.transform(x["items"], _general_scan))
         .alias("scans")))
 
 

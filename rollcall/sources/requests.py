@@ -35,7 +35,7 @@ def decode_sessions(raw: DataFrame) -> DataFrame:
         J.field_values(F.col("_entries"), "source").alias("_source"),
         J.field_values(F.col("_entries"), "started_at").alias("_started"),
         J.field_values(F.col("_entries"), "finished_at").alias("_finished"),
-        J.scans_items(J.field_values(F.col("_entries"), "scans")).alias("_scan_items"),
+        J.scans_items(F.col("body"), J.field_values(F.col("_entries"), "scans")).alias("_scan_items"),
     ).withColumn("_scans", J.scans_resolved(F.col("_scan_items"))).drop("_scan_items")
     decoded = (
         F.col("_fits")

@@ -53,7 +53,7 @@ def parse_time(text: str) -> int:
     offset = 0
     if m.group(8) != "Z":
         oh, om = int(m.group(10)), int(m.group(11))
-        if oh > 18 or om > 59 or (oh == 18 and om > 0):
+        if oh > 23 or om > 59:
             raise Undecodable(text)
         offset = (oh * 60 + om) * 60 * (1 if m.group(9) == "+" else -1)
     secs = _days_from_civil(y, mo, d) * 86400 + h * 3600 + mi * 60 + s - offset

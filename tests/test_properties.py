@@ -23,7 +23,7 @@ from rollcall.sources.requests import decode_sessions, decode_students
 
 TIMES = ["2026-03-26T09:00:00Z", "2026-03-26T09:00:00.123456789+03:00", "2026-03-26T09:00:00",
          "2026-03-26", "0001-01-01T00:00:00Z", "2026-02-30T09:00:00Z", "2026-03-26t09:00:00z",
-         "2026-03-26T23:59:59.5-05:00"]
+         "2026-03-26T23:59:59.5-05:00", "2026-03-26T09:00:00+19:00", "2026-03-26T09:00:00.25-23:59", "2026-03-26T09:00:00+24:00"]
 TEXTS = ["A-101", " a-101 ", "", "  ", "Ауд. 405", "İSTANBUL ΣΑΣ", "　x　"]
 CARDS = ["04AA", "\t04aa ", "ffff", "04A", "04CCDD33", "ﬀaa", "0000", "12345678", ""]
 
@@ -45,9 +45,7 @@ class Pairs(list):
 def scan(draw):
     if draw(st.integers(0, 9)) == 0:
         return draw(st.sampled_from([None, 5, "x", []]))
-    # Inside a scan object each field appears once (in any case); repeats
-    # there resolve in key order rather than document order.
-    names = draw(st.lists(st.sampled_from(["card_uid", "scanned_at", "extra"]), unique=True, max_size=3))
+    names = draw(st.lists(st.sampled_from(["card_uid", "scanned_at", "extra"]), max_size=4))
     pairs = Pairs()
     for name in names:
         value = draw(card_value if name == "card_uid" else (time_value if name == "scanned_at" else scalar))
@@ -102,6 +100,14 @@ def test_session_decoding_matches_model(spark, bodies):
             want["room"], want["source"], want["started_at"], want["finished_at"], want["scans"]), bodies[rid]
 
 
+def test_repeated_keys_in_a_scan(spark):
+    scans = ['{"card_uid":"1111","CARD_UID":"2222"}', '{"card_uid":"1111","card_uid":null}', '{"CARD_UID":"2222","card_uid":"1111"}',
+             '{"card_uid":"1111"},{}', '{"card_uid":"1111","card\\u005fuid":null}', '{"card_uid":5,"card_uid":"1111"}']
+    rows = decode_sessions(_raw(spark, [f'{{"scans":[{scan}]}}' for scan in scans])).orderBy("request_id").select(
+        F.transform("scans", lambda s: s["card_uid"]).alias("cards")).collect()
+    assert [r.cards for r in rows] == [["2222"], ["1111"], ["1111"], ["1111", ""], ["1111"], None]
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.fixed_dictionaries({}, optional={
     "full_name": scalar, "Course": st.one_of(st.integers(-2, 70000), st.just("2"), st.just(2.0), st.none()),
