@@ -33,9 +33,14 @@ def timestamp(text: str) -> Column:
 # ---------------------------------------------------------------- preparing
 
 
+def judge_sessions(raw: DataFrame) -> DataFrame:
+    """Decode, normalize and validate uploads, redelivered copies included."""
+    return validate_sessions(normalize_sessions(decode_sessions(raw)))
+
+
 def prepare_sessions(raw: DataFrame) -> DataFrame:
     """Decode, normalize and validate uploads; one row per request_id."""
-    return distinct_requests(validate_sessions(normalize_sessions(decode_sessions(raw))))
+    return distinct_requests(judge_sessions(raw))
 
 
 def prepare_students(raw: DataFrame) -> DataFrame:

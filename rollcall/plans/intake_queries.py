@@ -14,6 +14,7 @@ from rollcall.functions import rules as R
 from rollcall.functions.text import html_safe_json, json_string
 from rollcall.functions.times import utc_date
 from rollcall.operators import roster as roster_ops
+from rollcall.operators.clean import distinct_requests
 from rollcall.operators.keys import materialize
 from rollcall.operators.receipts import HEADER
 from rollcall.operators.receipts import session_receipts as receipts_of
@@ -222,9 +223,9 @@ def response_bodies(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- intake health
 
 
-def _decided_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Every request of both logs: kind, request_id, received_at, code, error, body."""
-    sessions = _prepared_sessions(spark, root).select(
+def _decided_logs(spark: SparkSession, root: str, sessions: DataFrame) -> DataFrame:
+    """The given judged uploads and every registration: kind, request_id, received_at, code, error, body."""
+    sessions = sessions.select(
         F.lit("session").alias("kind"), "request_id", "received_at",
         F.when(F.col("error").isNull(), F.lit(R.CREATED)).otherwise(F.lit(R.INVALID)).alias("code"),
         "error", "body")
@@ -236,7 +237,11 @@ def _decided_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every rejected request of both logs with its reason and untouched body."""
-    rejected = _decided_logs(spark, root).where(F.col("code") != R.CREATED).select(
+    configure(spark)
+    # Copies of a request are judged alike, so accepted uploads go before copies are dropped and bodies shuffled.
+    judged = intake.judge_sessions(tables.session_requests(spark, root)).where(F.col("error").isNotNull())
+    refused = distinct_requests(judged.select("request_id", "received_at", "error", "body"))
+    rejected = _decided_logs(spark, root, refused).where(F.col("code") != R.CREATED).select(
         "request_id", "kind", "received_at", "code", "error", "body")
     return _write_and_read(rejected, f"{out or new_scratch_folder(spark, 'quarantine')}/quarantine")
 
@@ -244,7 +249,7 @@ def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -
 def intake_summary(spark: SparkSession, root: str) -> DataFrame:
     """Requests per log, UTC day, outcome code and message."""
     return (
-        _decided_logs(spark, root)
+        _decided_logs(spark, root, _prepared_sessions(spark, root))
         .groupBy("kind", utc_date(F.col("received_at")).alias("day"), "code", "error")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
