@@ -56,25 +56,33 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def stretches(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The stretches of texts that stand one after the other: smallest hash, hash of the text, first window, windows."""
+def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest (``pick``) of every ``width`` values in a row."""
+    span = 1
+    while span * 2 <= width:
+        values = pick(values[:-span], values[span:])
+        span *= 2
+    return pick(values[:span - width], values[width - span:]) if span < width else values
+
+
+def stretches(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches of texts that stand one after the other.
+
+    Returns the smallest hash, hash of the text, first window, number of windows, and whether a stretch may repeat
+    windows in itself. It can only do so if its smallest gram stands at two positions.
+    """
     ends = np.cumsum(lengths)
     inside = np.zeros(max(len(data) - WINDOW + 1, 0), bool)
     for start, end in zip(ends - lengths, ends):
         inside[start:max(end - WINDOW + 1, start)] = True
     if not inside.any():
-        return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, bool))
     size = 1 << int(len(data)).bit_length()  # so that few tables of powers are made
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
         (data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[:len(data)], dtype=np.uint64)])
     inverse = _powers(pow(BASE, -1, 1 << 64), size)
-    least = _mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1])
-    span, grams = 1, WINDOW - GRAM + 1
-    while span * 2 <= grams:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    if span < grams:
-        least = np.minimum(least[:span - grams], least[grams - span:])
+    grams, width = _mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1]), WINDOW - GRAM + 1
+    least = _slide(np.minimum, grams, width)
     change = np.ones(len(least) + 1, bool)
     change[1:-1] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
     change[ends[ends < len(least)]] = True
@@ -82,7 +90,13 @@ def stretches(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     start, count = edges[:-1], np.diff(edges)
     start, count = start[inside[start]], count[inside[start]]
     text = (sums[start + count + WINDOW - 1] - sums[start]) * inverse[start]
-    return least[start], _mixed(text + count.astype(np.uint64)), start, count
+    # Grams that are the smallest of some window. Equal ones in one stretch follow each other among them.
+    around = np.zeros(len(least) + 2 * (width - 1), np.uint64)
+    around[width - 1:len(least) + width - 1] = np.where(inside, least, 0)
+    smallest = np.flatnonzero(grams == _slide(np.maximum, around, width))
+    equal = np.r_[0, np.cumsum(grams[smallest[1:]] == grams[smallest[:-1]])]
+    first, last = np.searchsorted(smallest, start), np.searchsorted(smallest, start + count + width - 1) - 1
+    return least[start], _mixed(text + count.astype(np.uint64)), start, count, equal[last] > equal[first]
 
 
 def repeated_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,19 +151,20 @@ def judge_stretches(blocks: DataFrame, groups: int) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples():
                 lengths = np.asarray(row.lengths)
-                least, text, start, count = stretches(_data(row), lengths)
+                least, text, start, count, periodic = stretches(_data(row), lengths)
                 doc = _order(row)[np.searchsorted(np.cumsum(lengths), start, side="right")]
                 group = (_mixed(least) >> np.uint64(40)).astype(np.int64) * groups >> 24
                 rows = []
                 for own in np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group, minlength=groups))[:-1]):
                     if len(own):
                         rows.append((row.block, int(group[own[0]]), least[own].tobytes(), text[own].tobytes(),
-                                     _packed(doc[own]), _packed(start[own]), _packed(count[own])))
-                yield pd.DataFrame(rows, columns=["block", "group", "least", "text", "doc", "at", "windows"])
+                                     _packed(doc[own]), _packed(start[own]), _packed(count[own]), periodic[own].tobytes()))
+                yield pd.DataFrame(rows, columns=["block", "group", "least", "text", "doc", "at", "windows", "periodic"])
 
     def judge(frame: pd.DataFrame) -> pd.DataFrame:
         least = np.frombuffer(b"".join(frame["least"]), "<u8")
         text = np.frombuffer(b"".join(frame["text"]), "<u8")
+        periodic = np.frombuffer(b"".join(frame["periodic"]), bool)
         doc, at, windows = (np.concatenate([_unpacked(part) for part in frame[name]]) for name in ("doc", "at", "windows"))
         sizes = [len(part) // 8 for part in frame["text"]]
         source = np.repeat(np.arange(len(frame)), sizes)
@@ -159,8 +174,7 @@ def judge_stretches(blocks: DataFrame, groups: int) -> DataFrame:
         texts = np.bincount(np.cumsum(new_hash) - 1, new_text)[np.cumsum(new_hash) - 1]
         copy, compare = np.zeros(len(order), bool), np.zeros(len(order), bool)
         copy[order] = ~new_text
-        # A long stretch can repeat windows in itself.
-        compare[order] = new_text & ((texts > 1) | (windows[order] > WINDOW - GRAM + 1))
+        compare[order] = new_text & ((texts > 1) | periodic[order])
         rows, ends = [], np.cumsum(sizes)
         for block, group, start, end in zip(frame["block"], frame["group"], ends - sizes, ends):
             for kind, chosen in (("copy", copy), ("compare", compare)):
@@ -170,7 +184,7 @@ def judge_stretches(blocks: DataFrame, groups: int) -> DataFrame:
         return pd.DataFrame(rows, columns=["block", "group", "kind", "at", "windows"])
 
     return blocks.mapInPandas(
-        ask, "block string, group int, least binary, text binary, doc binary, at binary, windows binary").groupBy(
+        ask, "block string, group int, least binary, text binary, doc binary, at binary, windows binary, periodic binary").groupBy(
         "group").applyInPandas(judge, RUNS)
 
 

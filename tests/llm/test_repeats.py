@@ -16,6 +16,9 @@ def test_removed_bytes_match_brute_force(spark):
             for i in range(120)]
     rows += [(200, "ab " * 300), (201, "ab " * 200 + "x"), (202, None), (203, ""), (204, "x" * 99), (205, "x" * 100), (206, "x" * 101),
              (207, rows[3][1]), (208, rows[3][1])]
+    # Periodic passages that occur in one text only.
+    rows += [(300, "y" * 120), (301, "ozfg" * 35), (302, "hello wide world " * 9), (303, word() + "z" * 130 + word()),
+             (304, "".join(map(chr, range(48, 108))) * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     found = {row.doc_id: row for row in remove_repeats(docs).collect()}
     seen = set()
