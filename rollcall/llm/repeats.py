@@ -7,6 +7,10 @@ hash form a stretch. Equal windows always share that hash. Stretches whose hash
 and later copies of a whole stretch go at once. Only stretches that share a hash but differ, at
 the edges of repeated passages, are compared by their text: their windows are named by prefix
 doubling, as in the construction of a suffix array, and all but the first of a name are repeats.
+
+A passage that very many texts hold has edges that differ in each of them and share one hash. Their windows
+are sent on singly, by a hash of the whole window, after each block has kept only the first of equal ones. So
+no task receives more of a passage because more texts hold it, but for a few rows from each block.
 """
 
 from __future__ import annotations
@@ -29,7 +33,11 @@ WINDOW = 100
 GRAM = 32
 # Text whose stretches are compared in one group, about.
 GROUP_BYTES = 10 << 20
+# Differing stretches of one hash that a block compares by their text; if it holds more, their windows are sent on singly,
+# as they are if the stretches of one hash hold more than GROUP_BYTES / 8 in all blocks.
+HASH_STRETCHES = 16
 BASE = 0x9E3779B97F4A7C15 | 1
+SECOND_BASE = 0xD1342543DE82EF95 | 1
 NO_ID = -(1 << 63)
 
 
@@ -56,6 +64,23 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _sums(data: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the bytes times powers of ``base``, and the inverse powers that make differences of sums hashes."""
+    size = 1 << int(len(data)).bit_length()  # so that few tables of powers are made
+    sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(base, size)[:len(data)], dtype=np.uint64)
+    return np.concatenate([np.zeros(1, np.uint64), sums]), _powers(pow(base, -1, 1 << 64), size)
+
+
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row is the first with its keys."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([key[order][1:] != key[order][:-1] for key in keys], 0)
+    first = np.zeros(len(order), bool)
+    first[order[new]] = True  # the sort is stable
+    return first
+
+
 def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The smallest or largest (``pick``) of every ``width`` values in a row."""
     span = 1
@@ -77,10 +102,7 @@ def stretches(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         inside[start:max(end - WINDOW + 1, start)] = True
     if not inside.any():
         return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, bool))
-    size = 1 << int(len(data)).bit_length()  # so that few tables of powers are made
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
-        (data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[:len(data)], dtype=np.uint64)])
-    inverse = _powers(pow(BASE, -1, 1 << 64), size)
+    sums, inverse = _sums(data, BASE)
     grams, width = _mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1]), WINDOW - GRAM + 1
     least = _slide(np.minimum, grams, width)
     change = np.ones(len(least) + 1, bool)
@@ -144,8 +166,11 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, BLOCK)
 
 
-def judge_stretches(blocks: DataFrame, groups: int) -> DataFrame:
-    """Runs of windows that are copies (``kind`` copy) or share a hash with others and must be compared (compare)."""
+def judge_stretches(blocks: DataFrame, groups: int, hash_stretches: int = HASH_STRETCHES) -> DataFrame:
+    """Runs of windows that are copies (``kind`` copy) or share a hash with others and must be compared.
+
+    They are compared by the text of the stretches (compare) or, where one hash has very many, window by window (single).
+    """
 
     def ask(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -153,39 +178,120 @@ def judge_stretches(blocks: DataFrame, groups: int) -> DataFrame:
                 lengths = np.asarray(row.lengths)
                 least, text, start, count, periodic = stretches(_data(row), lengths)
                 doc = _order(row)[np.searchsorted(np.cumsum(lengths), start, side="right")]
+                order = np.lexsort((start, doc))
+                least, text, start, count, periodic, doc = (part[order] for part in (least, text, start, count, periodic, doc))
                 group = (_mixed(least) >> np.uint64(40)).astype(np.int64) * groups >> 24
-                rows = []
-                for own in np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group, minlength=groups))[:-1]):
+                first = _firsts(text, least)
+                _, number, texts = np.unique(least[first], return_inverse=True, return_counts=True)
+                many = np.zeros(len(least), bool)
+                many[first] = texts[number] > hash_stretches
+                # Of a hash with many stretches, one tells the other blocks; it has no windows.
+                told = np.flatnonzero(many)[_firsts(least[many])]
+                rows, spread = [], int(row.block[:8], 16) % groups
+                for kind, chosen in (("copy", ~first), ("single", many)):
+                    if chosen.any():
+                        rows.append((row.block, spread, kind, b"", b"", b"", _packed(start[chosen]), _packed(count[chosen]), b""))
+                count[told] = 0
+                sent = np.r_[np.flatnonzero(first & ~many), told]
+                sent = sent[np.argsort(group[sent], kind="stable")]
+                for own in np.split(sent, np.cumsum(np.bincount(group[sent], minlength=groups))[:-1]):
                     if len(own):
-                        rows.append((row.block, int(group[own[0]]), least[own].tobytes(), text[own].tobytes(),
+                        rows.append((row.block, int(group[own[0]]), "", least[own].tobytes(), text[own].tobytes(),
                                      _packed(doc[own]), _packed(start[own]), _packed(count[own]), periodic[own].tobytes()))
-                yield pd.DataFrame(rows, columns=["block", "group", "least", "text", "doc", "at", "windows", "periodic"])
+                yield pd.DataFrame(rows, columns=["block", "group", "kind", "least", "text", "doc", "at", "windows", "periodic"])
 
     def judge(frame: pd.DataFrame) -> pd.DataFrame:
-        least = np.frombuffer(b"".join(frame["least"]), "<u8")
-        text = np.frombuffer(b"".join(frame["text"]), "<u8")
-        periodic = np.frombuffer(b"".join(frame["periodic"]), bool)
-        doc, at, windows = (np.concatenate([_unpacked(part) for part in frame[name]]) for name in ("doc", "at", "windows"))
-        sizes = [len(part) // 8 for part in frame["text"]]
-        source = np.repeat(np.arange(len(frame)), sizes)
-        order = np.lexsort((at, source, doc, text, least))
-        new_hash = np.r_[True, least[order][1:] != least[order][:-1]]
-        new_text = new_hash | np.r_[True, text[order][1:] != text[order][:-1]]
-        texts = np.bincount(np.cumsum(new_hash) - 1, new_text)[np.cumsum(new_hash) - 1]
-        copy, compare = np.zeros(len(order), bool), np.zeros(len(order), bool)
-        copy[order] = ~new_text
-        compare[order] = new_text & ((texts > 1) | periodic[order])
-        rows, ends = [], np.cumsum(sizes)
-        for block, group, start, end in zip(frame["block"], frame["group"], ends - sizes, ends):
-            for kind, chosen in (("copy", copy), ("compare", compare)):
-                own = start + np.flatnonzero(chosen[start:end])
-                if len(own):
-                    rows.append((block, group, kind, _packed(at[own]), _packed(windows[own])))
+        done = frame[frame["kind"] != ""]
+        rows = list(done[["block", "group", "kind", "at", "windows"]].itertuples(index=False, name=None))
+        # Rows that share an id are in the order of their blocks, in every group.
+        frame = frame[frame["kind"] == ""].sort_values("block")
+        if len(frame):
+            least = np.frombuffer(b"".join(frame["least"]), "<u8")
+            text = np.frombuffer(b"".join(frame["text"]), "<u8")
+            periodic = np.frombuffer(b"".join(frame["periodic"]), bool)
+            doc, at, windows = (np.concatenate([_unpacked(part) for part in frame[name]]) for name in ("doc", "at", "windows"))
+            sizes = [len(part) // 8 for part in frame["text"]]
+            source = np.repeat(np.arange(len(frame)), sizes)
+            order = np.lexsort((at, source, doc, windows > 0, text, least))
+            new_hash = np.r_[True, least[order][1:] != least[order][:-1]]
+            number = np.cumsum(new_hash) - 1
+            told = windows[order] == 0
+            new_text = ~told & (new_hash | np.r_[True, (text[order][1:] != text[order][:-1]) | told[:-1]])
+            many = np.bincount(number, told)[number] > 0
+            several = many | (np.bincount(number, new_text)[number] > 1)
+            many |= np.bincount(number, new_text * (windows[order] + WINDOW - 1))[number] > GROUP_BYTES // 8
+            chosen = {kind: np.zeros(len(order), bool) for kind in ("copy", "compare", "single")}
+            chosen["copy"][order] = ~new_text & ~told
+            chosen["compare"][order] = new_text & ~many & (several | periodic[order])
+            chosen["single"][order] = new_text & many
+            ends = np.cumsum(sizes)
+            for block, group, start, end in zip(frame["block"], frame["group"], ends - sizes, ends):
+                for kind, which in chosen.items():
+                    own = start + np.flatnonzero(which[start:end])
+                    if len(own):
+                        rows.append((block, group, kind, _packed(at[own]), _packed(windows[own])))
         return pd.DataFrame(rows, columns=["block", "group", "kind", "at", "windows"])
 
     return blocks.mapInPandas(
-        ask, "block string, group int, least binary, text binary, doc binary, at binary, windows binary, periodic binary").groupBy(
-        "group").applyInPandas(judge, RUNS)
+        ask, "block string, group int, kind string, least binary, text binary, doc binary, at binary, windows binary, "
+        "periodic binary").groupBy("group").applyInPandas(judge, RUNS)
+
+
+def compare_windows(blocks: DataFrame, runs: DataFrame, groups: int) -> DataFrame:
+    """Runs of repeated windows among those that are sent on singly."""
+
+    def cut(frame: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(frame) and len(wanted):
+            row = next(frame.itertuples())
+            data = _data(row)
+            start, count = (np.concatenate([_unpacked(part) for part in wanted[name]]) for name in ("at", "windows"))
+            at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            doc = _order(row)[np.searchsorted(np.cumsum(row.lengths), at, side="right")]
+            order = np.lexsort((at, doc))
+            at, doc = at[order], doc[order]
+            keys = []
+            for base in (BASE, SECOND_BASE):
+                sums, inverse = _sums(data, base)
+                keys.append(_mixed((sums[at + WINDOW] - sums[at]) * inverse[at]))
+            first = _firsts(*keys)
+            spread = int(row.block[:8], 16) % groups
+            if not first.all():
+                again = np.sort(at[~first])
+                rows.append((row.block, spread, b"", b"", b"", _packed(again)))
+            group = (keys[0] >> np.uint64(40)).astype(np.int64) * groups >> 24
+            sent = np.flatnonzero(first)
+            sent = sent[np.lexsort((at[sent], group[sent]))]
+            for own in np.split(sent, np.cumsum(np.bincount(group[sent], minlength=groups))[:-1]):
+                if len(own):
+                    rows.append((row.block, int(group[own[0]]), keys[0][own].tobytes(), keys[1][own].tobytes(),
+                                 _packed(doc[own]), _packed(at[own])))
+        return pd.DataFrame(rows, columns=["block", "group", "key", "second", "doc", "at"])
+
+    def find(frame: pd.DataFrame) -> pd.DataFrame:
+        done = frame[frame["key"].map(len) == 0]
+        found = [(row.block, row.group, _unpacked(row.at)) for row in done.itertuples()]
+        frame = frame[frame["key"].map(len) > 0].sort_values("block")
+        if len(frame):
+            keys = [np.frombuffer(b"".join(frame[name]), "<u8") for name in ("key", "second")]
+            doc, at = (np.concatenate([_unpacked(part) for part in frame[name]]) for name in ("doc", "at"))
+            sizes = [len(part) // 8 for part in frame["key"]]
+            order = np.lexsort((np.repeat(np.arange(len(frame)), sizes), doc))
+            again = np.zeros(len(order), bool)
+            again[order] = ~_firsts(*(key[order] for key in keys))
+            ends = np.cumsum(sizes)
+            found += [(block, group, at[start:end][again[start:end]])
+                      for block, group, start, end in zip(frame["block"], frame["group"], ends - sizes, ends)]
+        return pd.DataFrame([_runs(*row) for row in found if len(row[2])], columns=["block", "group", "kind", "at", "windows"])
+
+    return blocks.groupBy("block").cogroup(runs.where("kind = 'single'").groupBy("block")).applyInPandas(
+        cut, "block string, group int, key binary, second binary, doc binary, at binary").groupBy("group").applyInPandas(find, RUNS)
+
+
+def _runs(block: str, group: int, at: np.ndarray) -> tuple:
+    """A row for repeated windows, given in order, with neighbouring ones as one run."""
+    first = np.flatnonzero(np.r_[True, np.diff(at) != 1])
+    return block, group, "copy", _packed(at[first]), _packed(np.diff(np.r_[first, len(at)]))
 
 
 def compare_stretches(blocks: DataFrame, runs: DataFrame) -> DataFrame:
@@ -204,7 +310,7 @@ def compare_stretches(blocks: DataFrame, runs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["block", "group", "doc", "at", "windows", "text"])
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found, frame = [], frame.sort_values("block")
         for source, row in enumerate(frame.itertuples()):
             text, start = zstandard.ZstdDecompressor().decompress(row.text), 0
             for doc, at, count in zip(*(_unpacked(part).tolist() for part in (row.doc, row.at, row.windows))):
@@ -216,10 +322,7 @@ def compare_stretches(blocks: DataFrame, runs: DataFrame) -> DataFrame:
         at = np.array([stretch[2] for stretch in found])[text] + offset
         rows = []
         for number in np.unique(source):
-            own = np.sort(at[source == number])
-            first = np.flatnonzero(np.r_[True, np.diff(own) != 1])
-            rows.append((frame["block"].iloc[number], int(frame["group"].iloc[0]), "copy", _packed(own[first]),
-                         _packed(np.diff(np.r_[first, len(own)]))))
+            rows.append(_runs(frame["block"].iloc[number], int(frame["group"].iloc[0]), np.sort(at[source == number])))
         return pd.DataFrame(rows, columns=["block", "group", "kind", "at", "windows"])
 
     texts = blocks.groupBy("block").cogroup(runs.where("kind = 'compare'").groupBy("block")).applyInPandas(
@@ -227,7 +330,7 @@ def compare_stretches(blocks: DataFrame, runs: DataFrame) -> DataFrame:
     return texts.groupBy("group").applyInPandas(compare, RUNS)
 
 
-def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep_text: bool = True, hash_stretches: int = HASH_STRETCHES) -> DataFrame:
     """Every document without the bytes that repeat earlier ones.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept_sha256`` and, with
@@ -236,8 +339,9 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """
     blocks = materialize(pack_blocks(docs), "text-blocks")
     size = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    runs = materialize(judge_stretches(blocks, 8 + size // GROUP_BYTES), "text-runs")
-    repeats = runs.where("kind = 'copy'").union(compare_stretches(blocks, runs))
+    groups = 8 + size // GROUP_BYTES
+    runs = materialize(judge_stretches(blocks, groups, hash_stretches), "text-runs")
+    repeats = runs.where("kind = 'copy'").union(compare_stretches(blocks, runs)).union(compare_windows(blocks, runs, groups))
     columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * keep_text
 
     def remove(frame: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
