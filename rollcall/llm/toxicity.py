@@ -4,7 +4,7 @@ The kernel compares words by the letter sequences they share, gaps allowed at a
 insult is recognised with inserted characters, spelled out with spaces, or with an ending that was never seen.
 Landmarks come from labelled toxic texts; by the Nyström method they turn the kernel into
 features. Landmarks are whole words or stems, since endings vary. A text's features are the closest matches
-among all its words.
+among all its words, and how many of its words match: a word that is harmless once can mark a toxic text when it comes often.
 """
 
 from __future__ import annotations
@@ -117,7 +117,10 @@ class Landmarks:
 
 
 class TextFeatures:
-    """The closest match of any word of a text to each landmark; words are compared once and remembered, up to a bound."""
+    """The closest match of any word of a text to each landmark, then the logarithm of how much all its words match.
+
+    Words are compared once and remembered, up to a bound.
+    """
 
     def __init__(self, landmarks: Landmarks) -> None:
         self.landmarks, self.rows = landmarks, {}
@@ -127,7 +130,7 @@ class TextFeatures:
     def of(self, texts: list[str]) -> np.ndarray:
         if len(self.rows) > CACHED_WORDS:
             self.rows, self.values = {}, self.values[:1]
-        words = [set(words_of(text)) for text in texts]
+        words = [Counter(words_of(text)) for text in texts]
         new = list(set().union(*words).difference(self.rows))
         values = self.landmarks.compare(new)
         matched = values.any(1)
@@ -135,10 +138,15 @@ class TextFeatures:
         rows[matched] = len(self.values) + np.arange(matched.sum())
         self.values = np.concatenate([self.values, values[matched]])
         self.rows.update(zip(new, rows.tolist()))
-        found = np.zeros((len(texts), self.values.shape[1]), np.float32)
+        width = self.values.shape[1]
+        found = np.zeros((len(texts), 2 * width), np.float32)
         for row, own in enumerate(words):
-            if own:
-                found[row] = self.values[list(set(map(self.rows.__getitem__, own)))].max(0)
+            matches = [(self.rows[word], n) for word, n in own.items() if self.rows[word]]
+            if matches:
+                at, counts = zip(*matches)
+                values = self.values[list(at)]
+                found[row, :width] = values.max(0)
+                found[row, width:] = np.log1p(np.array(counts, np.float32) @ values)
         return found
 
 
@@ -149,7 +157,7 @@ class ToxicityModel:
         self.landmarks = landmarks
         kernel = landmarks.compare(landmarks.words).astype(float)
         values, vectors = np.linalg.eigh((kernel + kernel.T) / 2) if len(kernel) else (np.zeros(0), np.zeros((0, 0)))
-        self.map = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
+        self.map = np.kron(np.eye(2), vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T)
         self.weights, self.scale = np.zeros(len(self.map) + 1), (1.0, 0.0)
         if toxic.any() and not toxic.all():
             self._fit(features, np.where(toxic, 1.0, -1.0))
@@ -233,7 +241,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUM
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(list(found), pa.list_(pa.float32()))], ["toxic", "features"])
 
     table = texts.mapInArrow(each, "toxic boolean, features array<float>").toArrow()
-    features = np.array(table["features"].to_pylist(), float).reshape(table.num_rows, len(landmarks.words))
+    features = np.array(table["features"].to_pylist(), float).reshape(table.num_rows, 2 * len(landmarks.words))
     return ToxicityModel(landmarks, features, np.array(table["toxic"].to_pylist(), bool))
 
 

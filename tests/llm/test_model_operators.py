@@ -67,6 +67,18 @@ def test_insults_are_found_with_gaps_and_new_endings(spark):
     assert all(0 <= row.score <= 1 for row in toxicity.score_texts(spark.createDataFrame(tests, DOCUMENTS), empty).collect())
 
 
+def test_a_word_that_is_harmless_once_marks_a_text_when_it_comes_often(spark):
+    # Labelled sentences made up for the test.
+    clean = "we met at the station and walked home along the river in the rain".split()
+    text = lambda i, times: " ".join(clean[i % 5:] + ["wobblefish"] * times)
+    rows = [(i, text(i, 4 if i % 4 == 0 else i % 2)) for i in range(160)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int")
+    model = toxicity.fit(spark.createDataFrame(rows, DOCUMENTS), labels)
+    tests = spark.createDataFrame([(n, text(3, n)) for n in (0, 1, 4, 5)], DOCUMENTS)
+    assert {row.doc_id: row.score >= 0.5 for row in toxicity.score_texts(tests, model).collect()} == {
+        0: False, 1: False, 4: True, 5: True}
+
+
 def test_page_text_without_templates_and_other_parts(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header><nav><a>Home</a></nav>
         <div class="ad">Buy &amp; go</div><article><h1>Head &amp;  line</h1><p><b>One<br>two<p>Three &lt;3&#33;<aside>See also</aside>
