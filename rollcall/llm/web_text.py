@@ -29,7 +29,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split())
 # Elements that never hold article text.
-BOILERPLATE = frozenset("nav footer aside form menu dialog button select svg object template head canvas".split())
+BOILERPLATE = frozenset("nav footer aside menu dialog button select svg object template head canvas".split())
 # Words in a class, id or role that name something else than the article.
 NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo
@@ -45,31 +45,38 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)", re.I)
 
 
 class Element:
-    """An open element: what it holds so far, and whether its text belongs to the page's main text."""
+    """An open element: what it holds so far, and whether its text belongs to the page's main text.
 
-    __slots__ = ("tag", "parts", "dropped", "article", "first_block")
+    ``wrappers`` counts the elements around it, outside any article, that look like something else than the article but may
+    wrap it: a form, or a class like "has-sidebar".
+    """
+
+    __slots__ = ("tag", "parts", "dropped", "wrappers", "article", "first_block")
 
-    def __init__(self, tag: str, dropped: bool, article: bool, first_block: int) -> None:
-        self.tag, self.parts, self.dropped, self.article, self.first_block = tag, [tag], dropped, article, first_block
+    def __init__(self, tag: str, dropped: bool, wrappers: int, article: bool, first_block: int) -> None:
+        self.tag, self.parts, self.dropped, self.wrappers = tag, [tag], dropped, wrappers
+        self.article, self.first_block = article, first_block
 
 
-def _named_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in ARTICLE or tag in ("html", "body") or not attributes:
-        return False
-    names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower()
-    return bool(NAMES.intersection(re.split(r"[^a-z]+", names))) or bool(HIDDEN.search(attributes))
+def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element never holds the article, and whether it only looks so."""
+    if tag in ARTICLE or tag in ("html", "body"):
+        return False, False
+    names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower() if attributes else ""
+    return (tag in BOILERPLATE or bool(attributes and HIDDEN.search(attributes)),
+            tag == "form" or bool(NAMES.intersection(re.split(r"[^a-z]+", names))))
 
 
 class Page:
     """Blocks of text of an HTML page, and the hashes of its subtrees."""
 
     def __init__(self, source: str) -> None:
-        # Text, whether it lies in an article, whether the page itself marks it as something else.
-        self.blocks: list[tuple[str, bool, bool]] = []
+        # Text, whether it lies in an article, whether the page itself marks it as something else, doubtful wrappers.
+        self.blocks: list[tuple[str, bool, bool, int]] = []
         # Hash of each subtree with text that a template may delete, and the blocks it covers.
         self.subtrees: list[tuple[int, int, int]] = []
         self.text: list[str] = []
-        self.open = [Element("", False, False, 0)]
+        self.open = [Element("", False, 0, False, 0)]
         at = 0
         while found := MARKUP.search(source, at):
             if found.start() > at:
@@ -98,7 +105,7 @@ class Page:
             if text:
                 element = self.open[-1]
                 element.parts.append(text)
-                self.blocks.append((text, element.article, element.dropped))
+                self.blocks.append((text, element.article, element.dropped, element.wrappers))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in VOID:
@@ -107,14 +114,15 @@ class Page:
             elif tag == "br":
                 self.text.append(" ")
             return
-        dropped = tag in BOILERPLATE or _named_boilerplate(tag, attributes)
-        if tag in BLOCKS or dropped:
+        never, doubtful = _marks(tag, attributes)
+        if tag in BLOCKS or never or doubtful:
             self._flush()
             if tag in BLOCKS and any(element.tag == "p" for element in self.open[-3:]):
                 self._end("p")
             outer = self.open[-1]
-            dropped = dropped or outer.dropped or tag == "header" and not outer.article
-            self.open.append(Element(tag, dropped, outer.article or tag in ARTICLE, len(self.blocks)))
+            dropped = never or outer.dropped or (doubtful if outer.article else tag == "header")
+            wrappers = outer.wrappers + (doubtful and not outer.article)
+            self.open.append(Element(tag, dropped, wrappers, outer.article or tag in ARTICLE, len(self.blocks)))
 
     def _end(self, tag: str) -> None:
         if any(element.tag == tag for element in self.open):
@@ -132,14 +140,21 @@ class Page:
                 self.subtrees.append((digest, element.first_block, len(self.blocks)))
 
     def main_text(self, templates: Iterable[int] = ()) -> str:
-        """The article's blocks, one to a line; without an article, all blocks that are left."""
+        """The article's blocks, one to a line; without an article, all blocks that are left.
+
+        An article in a doubtful wrapper counts if none stands outside one, and if it is longer than the text outside.
+        """
         templates, gone = set(templates), set()
         for digest, start, end in self.subtrees:
             if digest in templates:
                 gone.update(range(start, end))
-        left = [(text, article) for row, (text, article, dropped) in enumerate(self.blocks) if not dropped and row not in gone]
-        chosen = [text for text, article in left if article] or [text for text, _ in left]
-        return "\n".join(chosen)
+        left = [(text, article, wrappers) for row, (text, article, dropped, wrappers) in enumerate(self.blocks)
+                if not dropped and row not in gone]
+        least = min((wrappers for _, article, wrappers in left if article), default=0)
+        chosen = "\n".join(text for text, article, wrappers in left if article and wrappers == least)
+        if chosen and not least:
+            return chosen
+        return max("\n".join(text for text, article, wrappers in left if not article and not wrappers), chosen, key=len)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:

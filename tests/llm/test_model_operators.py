@@ -79,6 +79,18 @@ def test_a_word_that_is_harmless_once_marks_a_text_when_it_comes_often(spark):
         0: False, 1: False, 4: True, 5: True}
 
 
+def test_articles_in_wrappers_that_look_like_something_else():
+    article = "<article><p>Story</p><div class='share'>Share it</div></article>"
+    text = lambda page: web_text.Page(page).main_text()
+    for start, end in (("<div class='has-sidebar'>", "</div>"), ("<form action='/'>", "</form>"),
+                       ("<form><div id='page-with-nav'>", "</div></form>")):
+        assert text(f"<body><p>Top</p>{start}<div class='menu'>Menu</div>{article}"
+                    f"<div id='comments'><article>First comment!</article></div>{end}</body>") == "Story"
+    # Teasers in a side column are not the article.
+    teaser = "<div class='sidebar'><article>Teaser</article></div><aside><article>A much longer other teaser</article></aside>"
+    assert text(teaser + article) == "Story" and text(teaser + "<div>A story without article</div>") == "A story without article"
+
+
 def test_page_text_without_templates_and_other_parts(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header><nav><a>Home</a></nav>
         <div class="ad">Buy &amp; go</div><article><h1>Head &amp;  line</h1><p><b>One<br>two<p>Three &lt;3&#33;<aside>See also</aside>
