@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import chunks, read_table, text_bytes
+from rollcall.llm.common import chunks, materialize, read_table, text_bytes
 
 WINDOW_WORDS = 10
 # Benchmark text held by each executor at once.
@@ -81,7 +82,7 @@ def join_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-RESULT = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+RESULT = "row long, doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
 
 def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[object, bytes]]]:
@@ -105,28 +106,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     words matches nothing. A null text has no words. Spans are half-open, in
     order and apart from each other; items are sorted ids as text, each once.
     """
-    found = []
-    for block in _blocks(benchmark, block_bytes):
+    found, blocks = [], _blocks(benchmark, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if second is None:
+        docs = docs.withColumn("row", F.lit(0).cast("long"))
+    else:  # ids can be missing or repeat, so the results of the blocks are merged by a written row number
+        docs = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+        blocks = chain([second], blocks)
+    for block in chain([first], blocks):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def each(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             windows = WindowSet(shared.value, window)
-            schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), (
+            schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), (
                 "spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), (
                 "items", pa.list_(pa.string()))])
             for batch in chunks(batches, "text"):
                 rows = []
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), text_bytes(batch, "text")):
+                for row, doc_id, text in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), text_bytes(batch, "text")):
                     words = words_of(text)
                     spans, items = windows.search(words)
-                    rows.append({"doc_id": doc_id, "n_words": len(words), "items": sorted(map(str, items)),
+                    rows.append({"row": row, "doc_id": doc_id, "n_words": len(words), "items": sorted(map(str, items)),
                                  "spans": [{"start": start, "end": end} for start, end in spans]})
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-        found.append(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, RESULT))
-    if len(found) == 1:
-        return found[0]
-    return _merge_blocks(found)
+        found.append(docs.mapInArrow(each, RESULT))
+    return (found[0] if len(found) == 1 else _merge_blocks(found)).drop("row")
 
 
 def _merge_blocks(found: list[DataFrame]) -> DataFrame:
@@ -134,8 +140,8 @@ def _merge_blocks(found: list[DataFrame]) -> DataFrame:
     rows = found[0]
     for more in found[1:]:
         rows = rows.union(more.where(F.size("items") > 0))
-    merged = rows.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+    merged = rows.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     joined = F.expr("""
         aggregate(spans, cast(array() as array<struct<start:int,end:int>>), (done, next) ->
