@@ -20,6 +20,8 @@ from rollcall.llm.common import chunks, fold, materialize, read_table
 
 # Labelled documents the model is fitted on, about, and words it keeps.
 SAMPLE_DOCUMENTS = 3_000
+# Of these, each language has this many at least, or all it has.
+LEAST_DOCUMENTS = 200
 MODEL_WORDS = 100_000
 MODEL_GRAMS = 200_000
 LONGEST_GRAM = 4
@@ -89,6 +91,7 @@ class LanguageModel:
 def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Fit on the rows with a text and a ``lang``, or on about ``sample_documents`` of them if there are more.
 
+    The sample is drawn by language, so that a rare one keeps about ``LEAST_DOCUMENTS`` rows.
     Words and n-grams are counted in Spark; the most frequent ones, up to
     ``MODEL_WORDS`` and ``MODEL_GRAMS``, make the model.
     """
@@ -96,7 +99,10 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Langua
     by_lang = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages, rows = sorted(by_lang), sum(by_lang.values())
     if rows > sample_documents:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * sample_documents // rows)
+        shares = {lang: max(sample_documents / rows, LEAST_DOCUMENTS / n) for lang, n in by_lang.items()}
+        share = F.create_map(*(F.lit(part) for row in shares.items() for part in row))[F.col("lang")]
+        # The text counts too, as ids can be missing.
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < share * (1 << 40))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
