@@ -56,8 +56,11 @@ class Forest:
         for planes in self.planes:
             yield (vectors @ planes > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
-    def ranges(self, queries: np.ndarray, enough: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each tree and query, the part of the sorted strings below the prefix where the ascent stops."""
+    def ranges(self, queries: np.ndarray, enough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each tree and query, the part of the sorted strings below the prefix where the ascent stops.
+
+        ``enough`` has the entries each query must find in all trees together.
+        """
         strings = np.array(list(self.strings(queries)))
         low, high = np.zeros(strings.shape, np.int64), np.full(strings.shape, len(self.ids))
         open_ = np.arange(len(queries))
@@ -66,14 +69,17 @@ class Forest:
             for tree, keys in enumerate(self.sorted):
                 low[tree, open_] = np.searchsorted(keys, first[tree])
                 high[tree, open_] = np.searchsorted(keys, first[tree] + (1 << (BITS - length)))
-            open_ = open_[(high - low)[:, open_].sum(0) < enough]
+            open_ = open_[(high - low)[:, open_].sum(0) < enough[open_]]
             if not len(open_):
                 break
         return low, high
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, most: int, share: float) -> Iterator[tuple]:
         """For each query the ids and inner products of its best candidates, best first, ties by id."""
-        low, high = self.ranges(queries, max(share * len(self.ids), 4 * most))
+        # A row has one entry in each tree, so this many entries hold enough different rows besides the query's own.
+        ids = np.sort(self.ids)
+        own = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
+        low, high = self.ranges(queries, np.maximum(share * len(self.ids), len(self.order) * (most + own)))
         for row, (query_id, query) in enumerate(zip(query_ids, queries)):
             seen = np.zeros(len(self.ids), bool)
             for order, start, end in zip(self.order, low[:, row], high[:, row]):

@@ -53,6 +53,14 @@ def test_neighbours_reach_nine_in_ten_of_the_true_ones(spark):
     assert hits >= 0.9 * 600 and {row.query_id for row in found} == set(range(0, 600, 20))
 
 
+def test_small_tables_give_all_the_neighbours_they_have():
+    for size in (2, 15, 21, 25, 60):
+        vectors = np.random.default_rng(size).standard_normal((size, 8))
+        vectors[size // 2:size // 2 + 5] = vectors[0]
+        found = neighbours.Forest(np.arange(size), vectors).search(np.arange(size), vectors, 20, neighbours.SHARE)
+        assert [len(ids) for ids, _ in found] == [min(20, size - 1)] * size
+
+
 def test_insults_are_found_with_gaps_and_new_endings(spark):
     # Labelled sentences made up for the test; "grumbold" is the insult.
     clean = "we met at the station and walked home along the river in the rain".split()
