@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import decontamination, language, packing, secrets, simhash
-from rollcall.llm.common import drop_ids, materialize, read_table
+from rollcall.llm.common import by_row, drop_rows, materialize, number_rows, read_table
+from rollcall.operators.joins import bounded_broadcast
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -21,23 +22,31 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     model = language.fit(docs)
     if not model.languages:
         return docs
-    found = language.identify(docs, model)
-    return drop_ids(docs, found.where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id"))
+    docs = number_rows(docs)
+    found = language.identify(by_row(docs), model)
+    return drop_rows(docs, found.where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows that repeat one id are one document and stay or go together.
+    Of rows that repeat the smallest id one stays; rows without an id stay only if no other row of the group has one.
     """
-    found = simhash.near_duplicates(docs)
-    return drop_ids(docs, found.where("doc_id != component_id").select("doc_id").distinct())
+    docs = number_rows(docs)
+    found = materialize(
+        simhash.near_duplicates(by_row(docs)).select(F.col("doc_id").alias("_row"), "component_id"), "row-groups")
+    groups = materialize(found.where("_row != component_id").select("component_id").distinct(), "groups")
+    members = materialize(found.join(bounded_broadcast(groups), "component_id").join(docs.select("_row", "doc_id"), "_row"), "group-members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = materialize(members.groupBy("component_id").agg(F.min(order)["_row"].alias("kept")), "first-members")
+    return drop_rows(docs, members.join(bounded_broadcast(first), "component_id").where("_row != kept").select("_row"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    found = decontamination.find_contamination(docs, read_table(spark, root, "benchmark"))
-    return drop_ids(docs, found.where(F.size("items") > 0).select("doc_id"))
+    docs = number_rows(docs)
+    found = decontamination.find_contamination(by_row(docs), read_table(spark, root, "benchmark"))
+    return drop_rows(docs, found.where(F.size("items") > 0).select("doc_id"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -60,6 +60,16 @@ def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [text or b"" for text in batch[column].cast(pa.binary()).to_pylist()]
 
 
-def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not in ``ids``, which is computed once; rows without an id stay."""
-    return docs.join(bounded_broadcast(materialize(ids, "dropped")), "doc_id", "left_anti")
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row as ``_row``, written once, since ids can be missing or repeat."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(numbered: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the row number as their ``doc_id``."""
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
+
+
+def drop_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents whose row number is not in ``rows``, which is computed once; without the numbers."""
+    return numbered.join(bounded_broadcast(materialize(rows.toDF("_row"), "dropped")), "_row", "left_anti").drop("_row")
