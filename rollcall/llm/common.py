@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import bounded_broadcast
@@ -73,3 +73,23 @@ def by_row(numbered: DataFrame) -> DataFrame:
 def drop_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:
     """Documents whose row number is not in ``rows``, which is computed once; without the numbers."""
     return numbered.join(bounded_broadcast(materialize(rows.toDF("_row"), "dropped")), "_row", "left_anti").drop("_row")
+
+
+# Rows of equal size that are ranked in one task, about.
+RANKED_TOGETHER = 5_000
+
+
+def rank_sizes(pieces: DataFrame, total: int) -> DataFrame:
+    """``pieces``, about ``total`` rows, with their ``rank`` (from 0) among those of equal ``size``.
+
+    ``pieces`` has ``doc_id`` and ``start``, too, which make the order. A frequent size is ranked in several salted
+    groups, each offset by the sizes of those before it.
+    """
+    salts = F.lit(1 + total // RANKED_TOGETHER)
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), salts))
+    group = Window.partitionBy("size", "salt").orderBy("doc_id", "start")
+    before = Window.partitionBy("size").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
+    groups = salted.groupBy("size", "salt").count().select(
+        "size", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    ranked = salted.withColumn("rank", F.row_number().over(group) - 1).join(groups, ["size", "salt"])
+    return ranked.withColumn("rank", F.col("rank") + F.col("before")).drop("salt", "before")
