@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,3 +95,17 @@ def rank_sizes(pieces: DataFrame, total: int) -> DataFrame:
         "size", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     ranked = salted.withColumn("rank", F.row_number().over(group) - 1).join(groups, ["size", "salt"])
     return ranked.withColumn("rank", F.col("rank") + F.col("before")).drop("salt", "before")
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers in few bytes, most of all small ones: compressed one byte plane after the other."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    planes = planes[:max((row + 1 for row in range(8) if planes[row].any()), default=1)]
+    return bytes([len(planes)]) + zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :data[0]] = planes.T
+    return numbers.view("<u8").ravel()
