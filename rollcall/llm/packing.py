@@ -8,19 +8,23 @@ pieces of each length class and deals them out to the patterns by their rank.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollcall.llm.common import chunks, materialize, read_table
+from rollcall.llm.common import chunks, materialize, rank_sizes, read_table
 from rollcall.llm.cutting_stock import cut
 
 SEQUENCE_TOKENS = 2048
@@ -28,55 +32,74 @@ SEQUENCE_TOKENS = 2048
 CLASS_TOKENS = 8
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 300_000
-# Pieces of one length class that are ranked in one task.
-RANKED_TOGETHER = 5_000
+# Characters encoded in one step; a longer text is cut at white space.
+STEP_CHARACTERS = 1 << 20
 
-# str.split() takes these for white space; tokenizers do not.
+# \s takes these for white space; tokenizers do not.
 CONTROL_SPACE = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"(?:\S|[{CONTROL_SPACE}])+")
+SPACE = re.compile(r"[ \n]")
+# Texts of ASCII, the common accented letters and quotes lose nothing if they are first lower-cased and then split.
+PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ«»¡¿‘’‚“”„–—…]*")
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+SAMPLE = "It's (Été-12), don't!? <naïve>"
+WORD_END = "</w>"
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabularies write for bytes: printable ones for themselves, the others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
 class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that drops white space.
+    """Token ids of whole texts for a tokenizer that ignores case and merges the bytes of each part of a word.
 
-    Such a tokenizer encodes each word on its own, so the ids of words are remembered, as little-endian unsigned
-    32-bit integers. If it also ignores case and splits off punctuation, words that differ only in these are encoded once.
+    tiktoken merges bytes several times faster than tokenizers. It knows no tokens that end a word, so each part gets a line feed
+    as its last byte, which joins the byte before it first. Words with rare characters or special tokens, and all words if the
+    tokenizer is of another kind, are left to tokenizers.
     """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.known: dict[str, bytes] = {}
-        whole, *parts = self._encode(["Word.", "word", "."])
-        self.splits = whole == b"".join(parts)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", each.ids).tobytes() for each in found]
-
-    def _stem(self, word: str) -> tuple[str, str]:
-        """A word without its case and final stop or comma, as far as this leaves its ids alone; and that mark."""
-        if not self.splits or not word.isascii():
-            return word, ""
-        if word[-1] in ".," and word[-2:-1].isalnum():
-            return word[:-1].lower(), word[-1]
-        return word.lower(), ""
-
-    def _learn(self, words: set[str]) -> None:
-        stems = {word: self._stem(word) for word in words}
-        new = list({part for pair in stems.values() for part in pair if part}.difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        self.known[""] = b""
-        self.known.update({word: self.known[stem] + self.known[mark] for word, (stem, mark) in stems.items()})
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        words = [None if any(mark in text for mark in CONTROL_SPACE) else text.split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self._learn(set().union(*filter(None, words)).difference(self.known))
-        for text, parts in zip(texts, words):
-            yield self._encode([text])[0] if parts is None else b"".join(map(self.known.__getitem__, parts))
+        self.exact = Tokenizer.from_str(definition)
+        self.exact.no_padding()
+        self.exact.no_truncation()
+        special = {token.content for token in self.exact.get_added_tokens_decoder().values()}
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)", re.I)
+        model, letters = json.loads(definition)["model"], _byte_letters()
+        merged = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model.get("merges", ())]
+        tokens = [letter + WORD_END for letter in letters] + merged + list(letters)
+        known = [token for token in dict.fromkeys(tokens) if token in model["vocab"]]
+        order = {bytes(letters[letter] for letter in token.removesuffix(WORD_END)) + b"\n" * token.endswith(WORD_END): rank
+                 for rank, token in enumerate(known)} if letters.keys() >= set("".join(known).replace(WORD_END, "")) else {}
+        order.setdefault(b"\n", len(order))
+        self.ids = np.array([*(model["vocab"][token] for token in known), 0], "<u4")
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=order, special_tokens={})
+        self.known_kind = len(order) > 256 and self._fast(SAMPLE) == self._exact(SAMPLE)
+
+    def _exact(self, text: str) -> bytes:
+        return array("I", self.exact.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _fast(self, text: str) -> bytes:
+        parts = PARTS.findall(text.lower())
+        return self.ids[self.merges.encode_to_numpy("\n".join([*parts, ""]))].tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        return self.known_kind and PLAIN.fullmatch(text) is not None and not self.special.search(text)
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        parts, start = [], 0
+        while start < len(text):
+            space = SPACE.search(text, start + STEP_CHARACTERS) if len(text) - start > STEP_CHARACTERS else None
+            step, start = text[start:space.start() if space else None], space.start() if space else len(text)
+            if self._is_plain(step):
+                parts.append(self._fast(step))
+            else:
+                parts += [(self._fast if plain else self._exact)(" ".join(words))
+                          for plain, words in groupby(WORD.findall(step), self._is_plain)]
+        return b"".join(parts)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -93,10 +116,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKEN
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordTokenizer(definition.value)
         for batch in chunks(batches, "text"):
-            texts = [text or "" for text in batch["text"].to_pylist()]
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = encoder.encode(text.as_py() or "") + end
                 for start in range(0, len(ids), 4 * sequence):
                     piece = ids[start:start + 4 * sequence]
                     rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
@@ -131,18 +153,10 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE_TOKENS, class_tokens: int =
         _slots(histogram, sequence // class_tokens) or [(0, 0, 0, 1, 0)],
         "size int, first long, after long, items long, first_sequence long")
 
-    # A frequent length is ranked in several salted groups, each offset by the sizes of those before it.
-    salts = 1 + sum(histogram.values()) // RANKED_TOGETHER
-    salted = pieces.withColumn("size", size).withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)))
-    group = Window.partitionBy("size", "salt").orderBy("doc_id", "start")
-    before = Window.partitionBy("size").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    groups = salted.groupBy("size", "salt").count().select(
-        "size", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    ranked = salted.withColumn("rank", F.row_number().over(group) - 1).join(groups, ["size", "salt"])
-    rank = F.col("rank") + F.col("before")
+    ranked = rank_sizes(pieces.withColumn("size", size), sum(histogram.values()))
 
     # One slot for each length class of a pattern: no more rows than classes times patterns.
-    placed = ranked.withColumn("rank", rank).join(F.broadcast(slots), "size").where("rank >= first and rank < after")
+    placed = ranked.join(F.broadcast(slots), "size").where("rank >= first and rank < after")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first) div items"))
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank")
     offset = F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
