@@ -48,25 +48,21 @@ def number_rows(ordered: DataFrame, start: int, name: str) -> tuple[DataFrame, i
 
     ``ordered`` must come from :func:`in_order` through narrow, deterministic
     steps only (select, filter, explode), so positions are stable. One small
-    job counts rows per partition; the driver receives one number per
-    partition (bounded by the partition count, not the data) and turns them
-    into offsets. Returns the numbered rows and the last id issued.
+    job counts rows per partition. Their offsets form a table with one row per partition,
+    which is broadcast, so the plan is the same for any number of them.
+    Returns the numbered rows and the last id issued.
     """
-    tagged = ordered.withColumn("_row", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_row"), _PARTITION_SHIFT)
-    counts = {int(r[0]): int(r[1]) for r in
-              tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect()}
-    offsets, total = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(total)
-        total += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
-                          (part + F.lit(1)).cast("int"))
-    numbered = tagged.withColumn(
-        name, (F.lit(start).cast("bigint") + offset
-               + F.col("_row").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1)).cast("bigint")
-    ).drop("_row")
-    return numbered, start + total
+    spark = ordered.sparkSession
+    tagged = ordered.withColumn("_row", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright("_row", _PARTITION_SHIFT))
+    offsets, last = [], start
+    for part, count in sorted(tagged.groupBy("_part").count().collect()):
+        offsets.append((part, last + 1))
+        last += count
+    table = spark.createDataFrame(offsets, "_part bigint, _first bigint")
+    number = F.col("_first") + F.col("_row").bitwiseAND(F.lit(_POSITION_MASK))
+    numbered = tagged.join(F.broadcast(table), "_part").withColumn(name, number)
+    return numbered.select(*ordered.columns, name), last
 
 
 def assign_ids(df: DataFrame, order: list[str], start: int, name: str = "id") -> tuple[DataFrame, int]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -46,19 +48,23 @@ def build_session(master: str = "local[*]", app: str = "rollcall",
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written scratch tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh folder of its own; a cluster must name a shared one.
+    Read from ``spark.checkpoint.dir``, which can only be set when a session is built. Only a local session without
+    that setting gets a fresh folder, once a process; a cluster must name a shared one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="rollcall-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_scratch()
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="rollcall-")
+
+
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the shared scratch root."""
     return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -80,3 +86,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system Spark can read."""
     hpath, fs = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder, on any file system Spark can read; none if there is no such folder."""
+    hpath, fs = _file_system(spark, path)
+    return [str(status.getPath().getName()) for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is all it says; fails if it exists."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.createNewFile(hpath):
+        raise FileExistsError(path)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -20,10 +19,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 def spark():
     from rollcall.session import build_session
 
-    session = build_session("local[4]", "rollcall-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rollcall-tests-"))
-    yield session
+    yield build_session("local[4]", "rollcall-tests", shuffle_partitions=4)
 
 
 @pytest.fixture(scope="session")
