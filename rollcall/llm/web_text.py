@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -38,8 +40,9 @@ ARTICLE = frozenset(("article", "main"))
 # Text elements, which an article may share with other articles: a licence, a quotation.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dd dt td th tr tbody figcaption".split())
 
+# A comment, a declaration, or a tag. A quote only counts after an equals sign, as in browsers. Nothing is tried twice.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)", re.I)
 
@@ -77,22 +80,28 @@ class Page:
         self.subtrees: list[tuple[int, int, int]] = []
         self.text: list[str] = []
         self.open = [Element("", False, 0, False, 0)]
-        at = 0
+        self.open_tags: Counter[str] = Counter()
+        # Behind the last ">" only a comment that never ends is markup.
+        source, last, rest = source.rpartition(">")
+        source, at = source + last, 0
         while found := MARKUP.search(source, at):
             if found.start() > at:
                 self.text.append(source[at:found.start()])
             at = found.end()
             tag = (found[2] or "").lower()
             if not tag:
+                if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                    rest = ""
                 continue
             if found[1]:
                 self._end(tag)
             elif tag in RAW:
-                close = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
+                close = re.compile(rf"</{tag}\s*+>", re.I).search(source, at)
                 at = close.end() if close else len(source)
+                rest = rest if close else ""
             else:
                 self._start(tag, found[3])
-        self.text.append(source[at:])
+        self.text.append(source[at:] + rest.partition("<!--")[0])
         while len(self.open) > 1:
             self._close()
         self._flush()
@@ -122,10 +131,11 @@ class Page:
             outer = self.open[-1]
             dropped = never or outer.dropped or (doubtful if outer.article else tag == "header")
             wrappers = outer.wrappers + (doubtful and not outer.article)
+            self.open_tags[tag] += 1
             self.open.append(Element(tag, dropped, wrappers, outer.article or tag in ARTICLE, len(self.blocks)))
 
     def _end(self, tag: str) -> None:
-        if any(element.tag == tag for element in self.open):
+        if self.open_tags[tag]:
             while self.open[-1].tag != tag:
                 self._close()
             self._close()
@@ -133,6 +143,7 @@ class Page:
     def _close(self) -> None:
         self._flush()
         element = self.open.pop()
+        self.open_tags[element.tag] -= 1
         if len(self.blocks) > element.first_block:
             digest = xxhash.xxh64_intdigest("\0".join(element.parts)) - (1 << 63)
             self.open[-1].parts.append(str(digest))
@@ -144,12 +155,14 @@ class Page:
 
         An article in a doubtful wrapper counts if none stands outside one, and if it is longer than the text outside.
         """
-        templates, gone = set(templates), set()
+        templates, edges = set(templates), [0] * (len(self.blocks) + 1)
         for digest, start, end in self.subtrees:
             if digest in templates:
-                gone.update(range(start, end))
+                edges[start] += 1
+                edges[end] -= 1
+        gone = list(accumulate(edges))
         left = [(text, article, wrappers) for row, (text, article, dropped, wrappers) in enumerate(self.blocks)
-                if not dropped and row not in gone]
+                if not dropped and not gone[row]]
         least = min((wrappers for _, article, wrappers in left if article), default=0)
         chosen = "\n".join(text for text, article, wrappers in left if article and wrappers == least)
         if chosen and not least:

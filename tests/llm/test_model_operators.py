@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -99,6 +100,23 @@ def test_articles_in_wrappers_that_look_like_something_else():
     assert text(teaser + article) == "Story" and text(teaser + "<div>A story without article</div>") == "A story without article"
 
 
+def test_malformed_pages_take_linear_time():
+    # Pages made up to be slow for a parser that tries again from every tag.
+    for page in ("<a" * 500_000, "<a<a<!" * 200_000 + ">", "<a x='" * 200_000, "<a x=\"'" * 100_000 + ">", "</b>" * 100_000,
+                 "<div>" * 100_000 + "x" + "</b>" * 100_000, "<div>x" * 50_000 + "</div>" * 50_000, "<!--" * 300_000,
+                 "<p>" * 100_000, "<script>" * 100_000, "<![" * 300_000):
+        start = time.perf_counter()
+        web_text.Page(page).main_text([1])
+        assert time.perf_counter() - start < 2, page[:20]
+
+
+def test_odd_markup():
+    text = lambda page: web_text.Page(page).main_text()
+    assert text("<p title=\"a > b\">One</p><p title=don't>it's</p> 1 < 2 <b") == "One\nit's\n1 < 2 <b"
+    assert text("One<!-- > two") == "One" and text("One<!-- two") == "One" and text("<p>One</p><!-- > --> two") == "One\ntwo"
+    assert text("One<script>two > three") == "One" and text("") == ""
+
+
 def test_page_text_without_templates_and_other_parts(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header><nav><a>Home</a></nav>
         <div class="ad">Buy &amp; go</div><article><h1>Head &amp;  line</h1><p><b>One<br>two<p>Three &lt;3&#33;<aside>See also</aside>
