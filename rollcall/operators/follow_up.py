@@ -79,6 +79,53 @@ def student_absences(students: DataFrame, sessions: DataFrame, events: DataFrame
         (F.col("sessions") - F.coalesce("attended", F.lit(0))).alias("missed"))
 
 
+def unrecorded_lessons(sessions: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Lessons of the timetable that no stored session recorded: ``day``, ``room``, ``start_time`` and their ``groups``.
+
+    Only days from the first to the last session's count. Bookings of one room, day and start are one lesson, and a
+    session records it by starting (UTC) in the room before the last of them ends. Bookings without a room are left out.
+    """
+    day = utc_date(F.col("started_at"))
+    first, last = sessions.agg(F.min(day), F.max(day)).first()
+    begin, end = F.greatest("first_day", F.lit(first).cast("date")), F.least("last_day", F.lit(last).cast("date"))
+    begin = F.date_add(begin, F.pmod(F.col("weekday") - 1 - F.weekday(begin), F.lit(7)).cast("int"))
+    held = timetable.where(F.col("room").isNotNull() & F.lit(first is not None) & (begin <= end)).withColumn(
+        "day", F.explode(F.sequence(begin, end, F.expr("interval 7 days"))))
+    lessons = held.groupBy("day", "room", "start_time").agg(
+        F.sort_array(F.collect_set("group_name")).alias("groups"), F.max("end_time").alias("end_time"))
+    started = sessions.select("room", day.alias("day"), F.pmod(
+        floor_div(F.unix_micros("started_at"), MICROS_PER_MINUTE), F.lit(24 * 60)).alias("minute"))
+    recorded = ((lessons["day"] == started["day"]) & (lessons["room"] == started["room"])
+                & (lessons["start_time"] <= started["minute"]) & (started["minute"] < lessons["end_time"]))
+    return lessons.join(started, recorded, "left_anti").select("day", "room", "start_time", "groups")
+
+
+def scanned_together(events: DataFrame, sessions: DataFrame, seconds: int = 10, least_sessions: int = 3) -> DataFrame:
+    """Pairs of students scanned at most ``seconds`` apart in at least ``least_sessions`` sessions.
+
+    ``shared_sessions`` counts the sessions in which both were scanned at all. A student's scans are reduced to the first and
+    last in every stretch of ``seconds``, so students are only paired within a stretch and with the one after it,
+    however often they are scanned.
+    """
+    real = events_with_sessions(events, sessions).where(~is_zero_time(F.col("scanned_at")) & F.col("student_id").isNotNull())
+    width = seconds * 1_000_000
+    micros = F.unix_micros("scanned_at")
+    scans = materialize(real.groupBy("session_id", "student_id", floor_div(micros, width).alias("stretch")).agg(
+        F.min(micros).alias("first"), F.max(micros).alias("last")))
+    same = scans.select("session_id", "stretch", F.col("student_id").alias("one"), F.col("last").alias("one_last"), F.lit(True).alias("same"))
+    earlier = same.withColumns({"stretch": F.col("stretch") + 1, "same": F.lit(False)})
+    met = scans.join(same.union(earlier), ["session_id", "stretch"]).where(F.when(
+        F.col("same"), F.col("one") < F.col("student_id")).otherwise(
+        (F.col("one") != F.col("student_id")) & (F.col("first") - F.col("one_last") <= width)))
+    close = met.select("session_id", F.least("one", "student_id").alias("student_a"), F.greatest("one", "student_id").alias("student_b"))
+    pairs = materialize(close.distinct().groupBy("student_a", "student_b").agg(
+        F.count(F.lit(1)).alias("close_sessions")).where(F.col("close_sessions") >= least_sessions))
+    present = scans.select("session_id", "student_id").distinct()
+    shared = pairs.join(present.withColumnRenamed("student_id", "student_a"), "student_a").join(
+        present.withColumnRenamed("student_id", "student_b"), ["student_b", "session_id"])
+    return shared.groupBy("student_a", "student_b", "close_sessions").agg(F.count(F.lit(1)).alias("shared_sessions"))
+
+
 def _with_gap(card: Column, mark: str) -> Column:
     """The card once per position, with the character there replaced by ``mark``."""
     return F.transform(F.sequence(F.lit(1), F.length(card)), lambda i: F.concat(

@@ -209,6 +209,16 @@ def _unknown(spark: SparkSession, root: str) -> DataFrame:
     return roster_ops.unknown_scans(scans, tables.students(spark, root))
 
 
+def unrecorded_lessons(spark: SparkSession, root: str) -> DataFrame:
+    """Timetabled lessons without a stored session: lost uploads or silent readers."""
+    return follow_up.unrecorded_lessons(tables.sessions(spark, root), tables.timetable(spark, root))
+
+
+def scanned_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of students scanned within ten seconds of each other in three sessions or more."""
+    return follow_up.scanned_together(tables.events(spark, root), tables.sessions(spark, root))
+
+
 def unknown_card_report(spark: SparkSession, root: str) -> DataFrame:
     """Per unknown card: how often, in how many uploads and readers, and when."""
     return uploads.unknown_card_report(_unknown(spark, root), tables.students(spark, root))

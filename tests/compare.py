@@ -52,13 +52,15 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> list
     for name, typ in zip(rel.columns, rel.types):
         t = str(typ).upper()
         q = f'"{name}"'
-        if t.startswith("TIMESTAMP"):
+        if t.endswith("[]"):
+            exprs.append(f"CAST(to_json({q}) AS VARCHAR)")
+        elif t.startswith("TIMESTAMP"):
             exprs.append(f"epoch_us({q})")
         elif t == "DATE":
             exprs.append(f"CAST({q} - DATE '1970-01-01' AS BIGINT)")
         elif t in ("DOUBLE", "FLOAT") or t.startswith("DECIMAL"):
             exprs.append(f"round(CAST({q} AS DOUBLE), {digits})")
-        elif "INT" in t and "[]" not in t:
+        elif "INT" in t:
             exprs.append(f"CAST({q} AS BIGINT)")
         else:
             exprs.append(q)

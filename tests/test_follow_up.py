@@ -131,3 +131,35 @@ def test_exported_text(spark):
         '{"room":"a\\"\\u003cb\\u003e","source":"r-1","started_at":"2026-03-02T09:59:50Z","finished_at":"2026-03-02T10:59:50Z",'
         '"scans":[{"card_uid":"AAAA","scanned_at":"2026-03-02T09:59:50Z"},'
         '{"card_uid":"AAAA","scanned_at":"2026-03-02T09:59:50.12Z"}]}'))]
+
+
+def test_lessons_without_a_session(spark):
+    def at(days, minute):
+        return LATE.replace(hour=0, minute=0, second=0) + timedelta(days=days, minutes=minute)
+
+    sessions, _, _ = _frames(spark, [(1, "a", at(0, 540)), (2, "a", at(0, 659)), (3, "b", at(7, 600)), (4, "a", at(14, 700))], [])
+    first, last = date(2026, 1, 1), date(2026, 12, 31)
+    booked = [(1, "G", "a", 1, 540, 600, first, last), (2, "H", "a", 1, 540, 600, first, date(2026, 3, 9)),
+              (3, "H", "a", 1, 540, 605, first, last),  # entered twice, with another end
+              (4, "G", "a", 1, 600, 650, first, last), (5, "K", "a", 1, 600, 660, first, date(2026, 3, 2)),
+              (6, "G", None, 1, 0, 1440, first, last), (7, "K", "b", 2, 0, 1440, date(2026, 3, 10), last)]
+    timetable = spark.createDataFrame([(i, g, r, w, s, e, "t", f, to) for i, g, r, w, s, e, f, to in booked], tables.TIMETABLE)
+    found = follow_up.unrecorded_lessons(sessions, timetable).collect()
+    # On 2 March both lessons in room a have a session, the second one only up to the later end.
+    assert sorted((r.day, r.room, r.start_time, r.groups) for r in found) == [
+        (date(2026, 3, 9), "a", 540, ["G", "H"]), (date(2026, 3, 9), "a", 600, ["G"]), (date(2026, 3, 10), "b", 0, ["K"]),
+        (date(2026, 3, 16), "a", 540, ["G", "H"]), (date(2026, 3, 16), "a", 600, ["G"])]
+    assert follow_up.unrecorded_lessons(sessions.where("false"), timetable).count() == 0
+
+
+def test_students_scanned_together(spark):
+    scans = []
+    for session in (1, 2, 3):
+        start = LATE + timedelta(days=session)
+        scans += [(session, 5, start), (session, 4, start + timedelta(seconds=10)), (session, 6, start + timedelta(seconds=20.5)),
+                  (session, 7, start - timedelta(seconds=8 if session < 3 else 11))]
+    scans += [(4, 4, LATE), (4, 5, LATE + timedelta(minutes=5)), (9, 4, LATE), (9, 6, LATE), (1, 5, LATE + timedelta(days=1))]
+    events = [(i, *scan) for i, scan in enumerate(scans)]
+    sessions, events, _ = _frames(spark, [(i, "a", LATE) for i in (1, 2, 3, 4)], events + events[:3])
+    # 6 comes half a second too late after 4, 7 is close to 5 in two sessions only, and session 9 does not exist.
+    assert [tuple(r) for r in follow_up.scanned_together(events, sessions).collect()] == [(4, 5, 3, 4)]
