@@ -62,19 +62,33 @@ def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [text or b"" for text in batch[column].cast(pa.binary()).to_pylist()]
 
 
+# Holds the number of a row while documents are filtered; long, so that no column of the documents has this name.
+ROW = "_number_of_the_document_row"
+
+
 def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row as ``_row``, written once, since ids can be missing or repeat."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a number for each row as ``ROW``, written once, since ids can be missing or repeat."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def by_row(numbered: DataFrame) -> DataFrame:
     """The texts of numbered rows, with the row number as their ``doc_id``."""
-    return numbered.select(F.col("_row").alias("doc_id"), "text")
+    return numbered.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def drop_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:
     """Documents whose row number is not in ``rows``, which is computed once; without the numbers."""
-    return numbered.join(bounded_broadcast(materialize(rows.toDF("_row"), "dropped")), "_row", "left_anti").drop("_row")
+    return numbered.join(bounded_broadcast(materialize(rows.toDF(ROW), "dropped")), ROW, "left_anti").drop(ROW)
+
+
+# Bytes of a table that every executor may hold.
+BROADCAST_BYTES = 32 << 20
+
+
+def light_broadcast(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """``table``, which is cheap to read, for a join: broadcast if its rows, of about ``row_bytes`` each, are few and small enough."""
+    size = table.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 # Rows of equal size that are ranked in one task, about.

@@ -19,7 +19,8 @@ def _hang(edges: DataFrame, keep_smaller: bool) -> DataFrame:
     else:
         sides = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = sides.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    moved = sides.join(least, "a").select("a", "b", "least")
+    # Written first, as Spark splits the links of a node with very many only where no aggregation sits below the join.
+    moved = sides.join(materialize(least, "least"), "a").select("a", "b", "least")
     if keep_smaller:
         moved = moved.select("b", "least").union(least.select("a", "least"))
     else:

@@ -1,9 +1,9 @@
 """Benchmark decontamination: find test passages in training documents.
 
 The n-grams of the benchmark form a hash set that every executor holds. Each
-document is scanned once: a window is looked up only where all of its words
-occur in the benchmark, and a hit is verified word by word. A benchmark too
-large for one set is searched block by block.
+document is scanned once: all its windows are hashed and looked up, and a hit is
+verified word by word. A benchmark too large for one set is searched block by
+block.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from rollcall.llm.common import chunks, materialize, read_table, text_bytes
 WINDOW_WORDS = 10
 # Benchmark text held by each executor at once.
 BLOCK_BYTES = 16 << 20
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a space.
 WORD_BYTES = bytes(
@@ -34,40 +36,81 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` words in a row, from the hashes of the words."""
+    found = np.zeros(len(words) - size + 1, np.uint64)
+    for shift in range(size):
+        found = found * MIX + words[shift:shift + len(found)]
+    return found
+
+
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), "<u8", len(words))
+
+
 class WindowSet:
-    """Word windows of benchmark items, for lookup in documents."""
+    """Word windows of benchmark items, for lookup in documents.
+
+    Held are the items' words as text and, for each window, a hash and its place: some 40 bytes for a word.
+    """
 
     def __init__(self, items: list[tuple[object, bytes]], window: int) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.items: dict[tuple[int, ...], set] = defaultdict(set)
+        texts, hashes, lengths, self.items = [], [], [], []
         for item, text in items:
-            words = [self.numbers.setdefault(word, len(self.numbers)) for word in words_of(text)]
-            size = min(window, len(words))
-            for start in range(len(words) - size + 1 if words else 0):
-                self.items[tuple(words[start:start + size])].add(item)
-        self.sizes = sorted({len(found) for found in self.items})
-        # A pair of words that opens no window rules a position out at once.
-        self.openings = {size: np.array(sorted({self._opening(w) for w in self.items if len(w) == size}), np.int64)
-                         for size in self.sizes}
-
-    def _opening(self, words: tuple[int, ...]) -> int:
-        return words[0] * len(self.numbers) + words[min(1, len(words) - 1)]
+            words = words_of(text)
+            if words:
+                texts.append(b" ".join(words))
+                hashes.append(_word_hashes(words))
+                lengths.append(np.fromiter(map(len, words), np.uint32, len(words)) + np.uint32(1))
+                self.items.append(item)
+        self.text = b" ".join(texts)
+        del texts
+        self.first_words = np.cumsum([0, *map(len, hashes)])
+        self.at = np.zeros(self.first_words[-1] + 1, np.uint32 if len(self.text) < 1 << 31 else np.int64)
+        np.cumsum(np.concatenate(lengths) if lengths else [], out=self.at[1:])
+        places = defaultdict(list)
+        for number, own in enumerate(hashes):
+            size = min(window, len(own))
+            places[size].append(np.arange(len(own) - size + 1, dtype=np.uint32) + np.uint32(self.first_words[number]))
+        words = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+        del hashes, lengths
+        self.windows = {}
+        for size, own in places.items():
+            place = np.concatenate(own)
+            keys = window_hashes(words, size)[place]
+            order = np.argsort(keys)
+            # A bit for each hash rules out nearly all other windows at once.
+            bits = np.uint64((1 << (4 * len(keys)).bit_length()) - 1)
+            maybe = np.zeros(int(bits) + 1, bool)
+            maybe[keys & bits] = True
+            self.windows[size] = keys[order], place[order], bits, maybe
+        self.known: dict[tuple[int, int], dict[bytes, set]] = {}
+
+    def _passages(self, size: int, first: int, last: int) -> dict[bytes, set]:
+        """The passages with one hash, and the items that hold them."""
+        if (size, first) not in self.known:
+            found = defaultdict(set)
+            for place in self.windows[size][1][first:last].tolist():
+                item = self.items[int(np.searchsorted(self.first_words, place, "right")) - 1]
+                found[self.text[int(self.at[place]):int(self.at[place + size]) - 1]].add(item)
+            self.known[size, first] = found
+        return self.known[size, first]
 
     def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Word spans ``(start, end)`` covered by windows, joined where they touch, and the items hit."""
-        ids = np.fromiter((self.numbers.get(word, -1) for word in words), np.int64, len(words))
-        unknown = np.concatenate([[0], np.cumsum(ids < 0)])
-        hits, items = [], set()
-        for size in self.sizes:
-            starts = np.flatnonzero(unknown[size:] == unknown[:-size]) if len(words) >= size else ()
-            if len(starts):
-                opening = ids[starts] * len(self.numbers) + ids[starts + min(1, size - 1)]
-                starts = starts[np.isin(opening, self.openings[size])]
-            for start in starts:
-                found = self.items.get(tuple(ids[start:start + size].tolist()))
-                if found:
-                    hits.append((int(start), int(start) + size))
-                    items |= found
+        hashes, hits, items = _word_hashes(words), [], set()
+        for size, (keys, _, bits, maybe) in self.windows.items():
+            if len(words) < size:
+                continue
+            own = window_hashes(hashes, size)
+            starts = np.flatnonzero(maybe[own & bits])
+            first, last = np.searchsorted(keys, own[starts]), np.searchsorted(keys, own[starts], "right")
+            for start, low, high in zip(starts.tolist(), first.tolist(), last.tolist()):
+                if low < high:
+                    found = self._passages(size, low, high).get(b" ".join(words[start:start + size]))
+                    if found:
+                        hits.append((start, start + size))
+                        items |= found
         return join_spans(hits), items
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,10 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.common import chunks, fold, materialize, read_table
 
-# Labelled documents the model is fitted on, about, and words it keeps.
+# Labelled documents the model is fitted on, about. They bound the words and n-grams it holds.
 SAMPLE_DOCUMENTS = 3_000
 # Of these, each language has this many at least, or all it has.
 LEAST_DOCUMENTS = 200
-MODEL_WORDS = 100_000
-MODEL_GRAMS = 200_000
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
 CACHED_WORDS = 300_000
@@ -92,8 +91,7 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Langua
     """Fit on the rows with a text and a ``lang``, or on about ``sample_documents`` of them if there are more.
 
     The sample is drawn by language, so that a rare one keeps about ``LEAST_DOCUMENTS`` rows.
-    Words and n-grams are counted in Spark; the most frequent ones, up to
-    ``MODEL_WORDS`` and ``MODEL_GRAMS``, make the model.
+    Their words and n-grams are counted in Spark, and all of them make the model.
     """
     labelled = labelled.select("doc_id", F.col("lang").cast("string"), "text").where("lang is not null and text is not null")
     by_lang = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -122,10 +120,10 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Langua
     counts = labelled.select("lang", "text").mapInArrow(count, "whole boolean, lang string, part string, n long")
     counts = materialize(counts.groupBy("whole", "part").agg(F.sum("n").alias("total"), *(
         F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)
-    )).where("total > 1"), "language-counts")
+    )), "language-counts")
     tables = []
-    for whole, most in ((True, MODEL_WORDS), (False, MODEL_GRAMS)):
-        kept = counts.where(F.col("whole") == whole).orderBy(F.desc("total"), "part").limit(most).toArrow()
+    for whole in (True, False):
+        kept = counts.where(F.col("whole") == whole).toArrow()
         columns = [kept[f"n{i}"].to_numpy() for i in range(len(languages))]
         tables += [{part: row for row, part in enumerate(kept["part"].to_pylist())},
                    np.array(columns, float).T.reshape(kept.num_rows, len(languages))]
@@ -146,7 +144,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             texts = [WORD.findall((text or "").lower()) for text in batch["text"].to_pylist()]
             found, sure = [], []
             for words, scores in zip(texts, model.text_scores(texts)):
-                if words and model.languages:
+                # WORD also takes numerals such as a half sign for letters.
+                if words and model.languages and any(map(str.isalpha, chain.from_iterable(words))):
                     best = int(scores.argmax())
                     found.append(model.languages[best])
                     sure.append(float(1 / np.exp(scores - scores[best]).sum()))

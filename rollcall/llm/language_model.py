@@ -24,11 +24,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import chunks, fold, materialize, read_table, text_bytes
+from rollcall.llm.common import chunks, fold, materialize, read_table, squeeze, text_bytes, unsqueeze
 
 BLOCK_BYTES = 12 << 20
 # Keys counted in one group, about.
 GROUP_KEYS = 1 << 21
+# Bytes sent of the hashes of words and of pairs. The group, which stands for the upper bits, tells pairs apart, too.
+KEY_BYTES = (8, 5)
 SMOOTHING = 0.5
 # The end of a text; a space keeps it apart from every word.
 END = b" end"
@@ -42,17 +44,6 @@ BLOCK = """block string, doc_ids array<long>, held_out array<boolean>, lengths a
     train_tokens long"""
 
 
-def squeeze(numbers: np.ndarray) -> bytes:
-    """Unsigned numbers below 2**32, mostly small ones, in few bytes: compressed one byte plane after the other."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def unsqueeze(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
 def pack_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """Documents as arrays of word numbers, some megabytes of text to a row.
 
@@ -98,24 +89,23 @@ class Keys:
         mixed *= np.uint64(0xBF58476D1CE4E5B9)
         self.parts = []
         for kind, keys, index in ((0, words, tokens), (1, mixed ^ (mixed >> np.uint64(32)), self.pair_of)):
-            group = (keys >> np.uint64(48)).astype(np.int64) * groups >> 16
+            group = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(group, kind="stable")
-            ends = np.searchsorted(group[order], np.arange(groups + 1))
-            self.parts.append((kind, keys, np.bincount(index[trained], minlength=len(keys)), order, ends))
+            self.parts.append((kind, keys, np.bincount(index[trained], minlength=len(keys)), order, group))
 
     def requests(self) -> Iterator[tuple[int, int, bytes, bytes]]:
-        """Kind, group, keys and training counts; 40 bits tell a group's keys apart, as groups grow in number with them."""
-        for kind, keys, counts, order, ends in self.parts:
-            for group, (start, end) in enumerate(zip(ends, ends[1:])):
-                if end > start:
-                    own = order[start:end]
-                    yield (kind, group, keys[own].view(np.uint8).reshape(-1, 8)[:, :5].tobytes(), squeeze(counts[own]))
+        """Kind, group, keys and training counts, for groups of which the block has keys."""
+        for kind, keys, counts, order, group in self.parts:
+            for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                if len(own):
+                    yield (kind, int(group[own[0]]), keys[own].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES[kind]].tobytes(),
+                           squeeze(counts[own]))
 
     def totals(self, answers: dict[tuple[int, int], bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The corpus counts of each word and of each pair with the word before it, in text order."""
         found = []
         for kind, keys, _, order, _ in self.parts:
-            counts = np.empty(len(keys), "<u4")
+            counts = np.empty(len(keys), "<u8")
             counts[order] = np.concatenate([unsqueeze(answers[key]) for key in sorted(answers) if key[0] == kind])
             found.append(counts)
         return found[0][self.word_of], found[1][self.pair_of]
@@ -125,6 +115,23 @@ def _keys_of(row: object, groups: int) -> Keys:
     return Keys(row.vocabulary, row.tokens, np.asarray(row.lengths), np.asarray(row.held_out, bool), groups)
 
 
+def merge_counts(frame: pd.DataFrame) -> pd.DataFrame:
+    """The total of every key of one group, for each block that asks; and how many words of the group occur at all."""
+    width = KEY_BYTES[int(frame["kind"].iloc[0])]
+    sizes = [len(keys) // width for keys in frame["keys"]]
+    keys = np.zeros((sum(sizes), 8), np.uint8)
+    keys[:, :width] = np.frombuffer(b"".join(frame["keys"]), np.uint8).reshape(-1, width)
+    _, index = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+    totals = np.zeros(int(index.max()) + 1, "<u8")
+    np.add.at(totals, index, np.concatenate([unsqueeze(counts) for counts in frame["counts"]]))
+    kind, group = int(frame["kind"].iloc[0]), int(frame["group"].iloc[0])
+    rows = [(block, kind, group, squeeze(totals[own]), 0)
+            for block, own in zip(frame["block"], np.split(index, np.cumsum(sizes)[:-1]))]
+    if kind == 0:
+        rows.append(("", kind, group, b"", int(np.count_nonzero(totals))))
+    return pd.DataFrame(rows, columns=["block", "kind", "group", "totals", "types"])
+
+
 def corpus_counts(blocks: DataFrame, groups: int) -> DataFrame:
     """``blocks`` with the counts of their words and pairs in all training texts, in text order.
 
@@ -137,19 +144,6 @@ def corpus_counts(blocks: DataFrame, groups: int) -> DataFrame:
                 rows = [(row.block, *request) for request in _keys_of(row, groups).requests()]
                 yield pd.DataFrame(rows, columns=["block", "kind", "group", "keys", "counts"])
 
-    def answer(frame: pd.DataFrame) -> pd.DataFrame:
-        sizes = [len(keys) // 5 for keys in frame["keys"]]
-        keys = np.zeros((sum(sizes), 8), np.uint8)
-        keys[:, :5] = np.frombuffer(b"".join(frame["keys"]), np.uint8).reshape(-1, 5)
-        _, index = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        totals = np.bincount(index, np.concatenate([unsqueeze(counts) for counts in frame["counts"]])).astype("<u4")
-        kind, group = int(frame["kind"].iloc[0]), int(frame["group"].iloc[0])
-        rows = [(block, kind, group, squeeze(totals[own]), 0)
-                for block, own in zip(frame["block"], np.split(index, np.cumsum(sizes)[:-1]))]
-        if kind == 0:
-            rows.append(("", kind, group, b"", int(np.count_nonzero(totals))))
-        return pd.DataFrame(rows, columns=["block", "kind", "group", "totals", "types"])
-
     def attach(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         columns = ["doc_ids", "held_out", "lengths", "words", "pairs", "types"]
         if not len(frame):
@@ -160,7 +154,7 @@ def corpus_counts(blocks: DataFrame, groups: int) -> DataFrame:
 
     asked = blocks.mapInPandas(ask, "block string, kind int, group int, keys binary, counts binary")
     answers = asked.groupBy("kind", "group").applyInPandas(
-        answer, "block string, kind int, group int, totals binary, types long")
+        merge_counts, "block string, kind int, group int, totals binary, types long")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         attach, "doc_ids array<long>, held_out array<boolean>, lengths array<int>, words binary, pairs binary, types long")
 

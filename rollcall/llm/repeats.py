@@ -194,7 +194,7 @@ def judge_stretches(blocks: DataFrame, groups: int, hash_stretches: int = HASH_S
                 count[told] = 0
                 sent = np.r_[np.flatnonzero(first & ~many), told]
                 sent = sent[np.argsort(group[sent], kind="stable")]
-                for own in np.split(sent, np.cumsum(np.bincount(group[sent], minlength=groups))[:-1]):
+                for own in np.split(sent, np.flatnonzero(np.diff(group[sent])) + 1):
                     if len(own):
                         rows.append((row.block, int(group[own[0]]), "", least[own].tobytes(), text[own].tobytes(),
                                      _packed(doc[own]), _packed(start[own]), _packed(count[own]), periodic[own].tobytes()))
@@ -262,7 +262,7 @@ def compare_windows(blocks: DataFrame, runs: DataFrame, groups: int) -> DataFram
             group = (keys[0] >> np.uint64(40)).astype(np.int64) * groups >> 24
             sent = np.flatnonzero(first)
             sent = sent[np.lexsort((at[sent], group[sent]))]
-            for own in np.split(sent, np.cumsum(np.bincount(group[sent], minlength=groups))[:-1]):
+            for own in np.split(sent, np.flatnonzero(np.diff(group[sent])) + 1):
                 if len(own):
                     rows.append((row.block, int(group[own[0]]), keys[0][own].tobytes(), keys[1][own].tobytes(),
                                  _packed(doc[own]), _packed(at[own])))

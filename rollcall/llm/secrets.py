@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import materialize, read_table
-from rollcall.operators.joins import bounded_broadcast
+from rollcall.llm.common import light_broadcast, materialize, read_table
 
 # Code points between two parts of one credential, at most.
 SCOPE = 160
@@ -27,11 +26,13 @@ LONG_VALUE, SHORT_VALUE = 12, 6
 # Kind, pattern (the whole match is the span), in the order that breaks ties between spans.
 STRONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 IDENTIFIERS = {
-    "user": rf"(?i)\b(user|user_?name|login|account|client_?id){LABEL}[A-Za-z0-9@_.+-]{{3,64}}",
+    "user": rf"(?i)\b(user|user_?name|login|account|client_?id){LABEL}[A-Za-z0-9@_.+-]{{3,}}",
     "endpoint": r"(?i)\b(https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ssh)://[A-Za-z0-9.-]+(:[0-9]{1,5})?",
 }
 # A random-looking string: 20 or more characters with a digit, an upper-case and a lower-case letter.
-RANDOM = r"\b(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9a-z+/_-]{0,64}[A-Z])(?=[0-9A-Z+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{20,}"
+# It starts where no such character stands before, so that each string is tried once, however long.
+RANDOM = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-z+/_-]*+[A-Z])(?=[0-9A-Z+/_-]*+[a-z])"
+          r"[A-Za-z0-9+/_-]{20,}+")
 KINDS = ["assign", "access", "hex", "short", "random", "user", "endpoint"]
 SECRETS = ["assign", "access", "hex", "short", "random"]
 
@@ -60,15 +61,15 @@ def _located(matches: DataFrame) -> DataFrame:
 
 
 def _near(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
-    """The ``parts`` that have one of ``others`` within ``scope`` characters in the same row.
+    """The ``parts`` that have one of ``others`` within ``scope`` characters in the same row; -1 if they must overlap.
 
-    Both sides meet in stretches of ``scope`` characters, so no task sees more than a text's stretch at once.
+    Both sides meet in short stretches of text, so no task sees more than a text's stretch at once.
     """
-    stretch = F.floor(F.col("start") / scope)
+    width = max(scope, SCOPE)
     reach = others.select(F.col("row"), F.explode(F.sequence(
-        F.floor(F.col("start") / scope) - 1, F.floor(F.col("end") / scope) + 1)).alias("stretch"),
+        F.floor(F.col("start") / width) - 1, F.floor(F.col("end") / width) + 1)).alias("stretch"),
         F.col("start").alias("other_start"), F.col("end").alias("other_end"))
-    parts = parts.withColumn("stretch", F.explode(F.sequence(stretch, F.floor(F.col("end") / scope))))
+    parts = parts.withColumn("stretch", F.explode(F.sequence(F.floor(F.col("start") / width), F.floor(F.col("end") / width))))
     close = (F.col("other_start") <= F.col("end") + scope) & (F.col("start") <= F.col("other_end") + scope)
     same = (parts["row"] == reach["row"]) & (parts["stretch"] == reach["stretch"])
     return parts.join(reach, same & close, "left_semi").drop("stretch").distinct()
@@ -96,11 +97,10 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     secrets = parts.where(F.col("kind").isin(SECRETS))
     identifiers = parts.where(~F.col("kind").isin(SECRETS) | (F.col("kind") == "access"))
     # A weak string that lies in a strong finding is part of it and not reported again.
-    covered = parts.where(F.col("kind") == "random").alias("weak").join(
-        strong.alias("strong"), F.expr("weak.row = strong.row and weak.start < strong.end and strong.start < weak.end"),
-        "left_anti")
-    weak = _near(covered.union(parts.where(F.col("kind") == "short")), identifiers, scope)
-    linked = _near(parts.where(F.col("kind").isin(list(IDENTIFIERS))), secrets.where("kind != 'random'").union(covered), scope)
+    random = parts.where(F.col("kind") == "random")
+    random = random.join(_near(random, strong, -1).select("row", "start"), ["row", "start"], "left_anti").select(*parts.columns)
+    weak = _near(random.union(parts.where(F.col("kind") == "short")), identifiers, scope)
+    linked = _near(parts.where(F.col("kind").isin(list(IDENTIFIERS))), secrets.where("kind != 'random'").union(random), scope)
 
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     spans = strong.union(weak).union(linked).groupBy("row").agg(
@@ -117,20 +117,23 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     ``n_chars``, if there is such a column, follows the new text.
     """
     found = find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-    pieces = F.expr(f"""
-        aggregate(_spans, named_struct('text', '', 'at', 0L), (done, span) -> named_struct(
-          'text', if(span.end <= done.at, done.text, concat(done.text, if(
-            span.start < done.at, '', concat(substring(text, cast(done.at + 1 as int), cast(span.start - done.at as int)),
-            '{mask}')))), 'at', greatest(done.at, span.end)),
-          done -> concat(done.text, substring(text, cast(done.at + 1 as int))))""")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    found = bounded_broadcast(materialize(found, "secrets"), 200_000)
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    cleaned = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(pieces))
-    if "n_chars" in docs.columns:
-        kept = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        cleaned = cleaned.withColumn("n_chars", kept.cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    # What stands between the spans: where it begins, and where the next span does. A last, empty span closes the text.
+    between = F.expr("""
+        aggregate(concat(found.spans, array(named_struct('start', length(docs.text) + 0L, 'end', length(docs.text) + 0L, 'kind', ''))),
+          named_struct('kept', cast(array() as array<struct<start:bigint,end:bigint>>), 'at', 0L), (done, span) -> named_struct(
+            'kept', if(span.start < done.at, done.kept, concat(done.kept, array(named_struct('start', done.at, 'end', span.start)))),
+            'at', greatest(done.at, span.end)), done -> done.kept)""")
+    cleaned = F.array_join(F.transform(between, lambda part: F.substring(
+        F.col("docs.text"), (part["start"] + 1).cast("int"), (part["end"] - part["start"]).cast("int"))), mask)
+    found = light_broadcast(materialize(found, "secrets"), 64 + 48 * F.size("spans"))
+    same = F.expr("docs.doc_id <=> found.doc_id and xxhash64(docs.text) = found.text_hash")
+    has_secrets = F.col("found.spans").isNotNull()
+    columns = {name: F.col(f"docs.`{name}`") for name in docs.columns}
+    columns["text"] = F.when(has_secrets, cleaned).otherwise(columns["text"])
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(has_secrets, F.length(cleaned)).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return docs.alias("docs").join(found.alias("found"), same, "left").select(
+        *(column.alias(name) for name, column in columns.items()))
 
 
 def _listed(spans: Column) -> Column:

@@ -18,8 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import chunks, materialize, read_table
-from rollcall.operators.joins import bounded_broadcast
+from rollcall.llm.common import chunks, light_broadcast, materialize, read_table
 
 # A subtree is a template on this many different pages of a host, and this share of them.
 RECURRING_PAGES = 10
@@ -202,7 +201,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).withColumns(
         {"host": host, "page": F.xxhash64("html")})
-    templates = bounded_broadcast(materialize(site_templates(pages), "templates"), 200_000)
+    templates = light_broadcast(materialize(site_templates(pages), "templates"), 64 + F.length("host") + 16 * F.size("templates"))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "html"):

@@ -7,6 +7,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rollcall.llm import language_model, neighbours, toxicity, web_text
@@ -35,6 +36,15 @@ def test_likelihoods_match_counts_and_the_model_beats_single_words(spark):
     assert all(math.isfinite(row.score) for row in language_model.score_texts(docs, F.lit(True)).collect())
 
 
+def test_counts_may_pass_32_bits():
+    keys = [np.array(own, "<u8").tobytes() for own in ([5, 7], [7, 9])]
+    counts = [language_model.squeeze(np.array(own)) for own in ([1, 3_000_000_000], [4_000_000_000, 0])]
+    frame = pd.DataFrame({"block": ["a", "b"], "kind": 0, "group": 2, "keys": keys, "counts": counts})
+    found = language_model.merge_counts(frame)
+    assert [language_model.unsqueeze(row).tolist() for row in found["totals"][:2]] == [[1, 7_000_000_000], [7_000_000_000, 0]]
+    assert found["types"].tolist() == [0, 0, 2]
+
+
 def test_neighbours_reach_nine_in_ten_of_the_true_ones(spark):
     vectors = np.random.default_rng(3).standard_normal((600, 24))
     vectors[50:80] = vectors[50]
