@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import decontamination, language, packing, secrets, simhash
-from rollcall.llm.common import by_row, drop_rows, materialize, number_rows, read_table
+from rollcall.llm.common import ROW, by_row, drop_rows, materialize, number_rows, read_table
 from rollcall.operators.joins import bounded_broadcast
 
 
@@ -34,12 +34,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """
     docs = number_rows(docs)
     found = materialize(
-        simhash.near_duplicates(by_row(docs)).select(F.col("doc_id").alias("_row"), "component_id"), "row-groups")
-    groups = materialize(found.where("_row != component_id").select("component_id").distinct(), "groups")
-    members = materialize(found.join(bounded_broadcast(groups), "component_id").join(docs.select("_row", "doc_id"), "_row"), "group-members")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = materialize(members.groupBy("component_id").agg(F.min(order)["_row"].alias("kept")), "first-members")
-    return drop_rows(docs, members.join(bounded_broadcast(first), "component_id").where("_row != kept").select("_row"))
+        simhash.near_duplicates(by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id"), "row-groups")
+    groups = materialize(found.where(F.col(ROW) != F.col("component_id")).select("component_id").distinct(), "groups")
+    members = materialize(found.join(bounded_broadcast(groups), "component_id").join(docs.select(ROW, "doc_id"), ROW), "group-members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = materialize(members.groupBy("component_id").agg(F.min(order)[ROW].alias("kept")), "first-members")
+    return drop_rows(docs, members.join(bounded_broadcast(first), "component_id").where(F.col(ROW) != F.col("kept")).select(ROW))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
