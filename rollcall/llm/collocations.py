@@ -20,20 +20,20 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.common import chunks, materialize, read_table, squeeze, unsqueeze
-from rollcall.operators.joins import bounded_broadcast
 
 LONGEST = 5
 LEAST_COUNT = 100
 PHRASES = 2_000
 NO_LANGUAGE = "und"
 BLOCK_BYTES = 8 << 20
-# Keys merged in one shard, about.
-SHARD_KEYS = 1 << 21
+# Keys and words merged in one shard, about.
+SHARD_KEYS, SHARD_WORDS = 1 << 21, 1 << 19
 
 # Ends a piece of text. This byte never occurs in UTF-8.
 BREAK = b"\xff"
@@ -77,64 +77,92 @@ def filter_keys(quotient_bits: int, runs: bytes, remainders: bytes, below: int)
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
-    """Texts as arrays of word numbers, some megabytes to a row.
+    """Texts as arrays of word numbers, some megabytes to a row, with the number of words in each language.
 
-    Number 0 ends a piece of text. The other numbers are those of the ``vocabulary``, which is sorted by language; ``ends`` has the
-    number after each language's last.
+    Number 0 ends a piece of text. The others are places in the ``vocabulary``: language and word, with a space between.
     """
-    schema = pa.schema([("block", pa.string()), ("languages", pa.list_(pa.string())), ("ends", pa.list_(pa.int64())),
-                        ("vocabulary", pa.binary()), ("tokens", pa.binary())])
+    schema = pa.schema([("block", pa.string()), ("languages", pa.list_(pa.string())), ("spoken", pa.list_(pa.int64())),
+                        ("vocabulary", pa.binary()), ("tokens", pa.binary()), ("size", pa.int64())])
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", BLOCK_BYTES):
             texts = sorted(zip(batch["lang"].to_pylist(), range(batch.num_rows)))
-            data, vocabulary, languages, ends, tokens = batch["text"].cast(pa.binary()), [b""], [], [], []
+            data, vocabulary, tokens, spoken = batch["text"].cast(pa.binary()), [b""], [], {}
             for lang, rows in groupby(texts, itemgetter(0)):
-                numbers = {BREAK: 0}
+                numbers, prefix, spoken[lang] = {BREAK: 0}, lang.encode() + b" ", 0
                 for _, row in rows:
                     words = (data[row].as_py() or b"").translate(PIECES).replace(BREAK, b" \xff ").split()
                     new = set(words).difference(numbers)
                     numbers.update(zip(new, range(len(vocabulary), len(vocabulary) + len(new))))
-                    vocabulary += new
+                    vocabulary += map(prefix.__add__, new)
                     words.append(BREAK)
                     tokens.append(np.fromiter(map(numbers.__getitem__, words), "<u4", len(words)))
-                languages.append(lang)
-                ends.append(len(vocabulary))
+                    spoken[lang] += int(np.count_nonzero(tokens[-1]))
             yield pa.RecordBatch.from_pydict({
-                "block": [uuid.uuid4().hex], "languages": [languages], "ends": [ends], "tokens": [squeeze(np.concatenate(tokens))],
-                "vocabulary": [zstandard.ZstdCompressor(level=1).compress(b"\n".join(vocabulary))]}, schema)
+                "block": [uuid.uuid4().hex], "languages": [list(spoken)], "spoken": [list(spoken.values())],
+                "vocabulary": [_pack_words(vocabulary)], "tokens": [squeeze(np.concatenate(tokens))],
+                "size": [len(vocabulary)]}, schema)
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(
-        each, "block string, languages array<string>, ends array<long>, vocabulary binary, tokens binary")
+        each, "block string, languages array<string>, spoken array<long>, vocabulary binary, tokens binary, size long")
 
 
-def block_words(blocks: DataFrame) -> DataFrame:
-    """``block``, ``number``, ``lang``, ``word`` and its count ``n`` for every word of every block."""
+def _pack_words(words: Iterable[bytes]) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(BREAK.join(words))
 
-    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = zstandard.ZstdDecompressor().decompress(row["vocabulary"]).split(b"\n")[1:]
-                counts = np.bincount(unsqueeze(row["tokens"]).astype(np.int64), minlength=len(words) + 1)[1:]
-                lang = np.repeat(np.arange(len(row["ends"])), np.diff([1, *row["ends"]]))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([row["block"]]).take(pa.array(np.zeros(len(words), np.int64))), pa.array(np.arange(1, len(words) + 1)),
-                    pa.array(row["languages"]).take(pa.array(lang)), pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts)],
-                    ["block", "number", "lang", "word", "n"])
 
-    return blocks.mapInArrow(each, "block string, number long, lang string, word string, n long")
+def _unpack_words(data: bytes) -> list[bytes]:
+    return zstandard.ZstdDecompressor().decompress(data).split(BREAK)
 
 
-def frequent_words(asked: DataFrame, least: int) -> tuple[DataFrame, int]:
-    """``name``, ``lang``, ``word`` and ``f`` of words that occur ``least`` times or more, and a bound of the names.
+def merge_words(blocks: DataFrame, shards: int, least: int) -> DataFrame:
+    """Words that occur ``least`` times or more, by the blocks that hold them.
 
-    Names are numbers from 1, with few gaps if Spark's partitions are of like size.
+    ``numbers`` are those of the block, ``names`` the words' new numbers, from 1 with few gaps. Rows without a block have
+    the ``words`` themselves and the ``counts`` of all of a shard.
     """
-    found = asked.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    found = materialize(found.withColumn("name", F.monotonically_increasing_id()), "frequent-words")
-    parts = (found.agg(F.max(F.shiftright("name", 33))).first()[0] or 0) + 1
-    found = found.withColumn("name", F.expr(f"(name & {(1 << 33) - 1}) * {parts} + shiftright(name, 33) + 1"))
-    return found, (found.agg(F.max("name")).first()[0] or 0) + 1
+
+    def ask(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                words = _unpack_words(row.vocabulary)
+                counts = np.bincount(unsqueeze(row.tokens).astype(np.int64), minlength=len(words))
+                shard = np.fromiter(map(xxhash.xxh64_intdigest, words), "<u8", len(words)) % np.uint64(shards)
+                order = 1 + np.argsort(shard[1:], kind="stable")
+                parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []
+                yield pd.DataFrame([(row.block, int(shard[own[0]]), _pack_words(words[i] for i in own), squeeze(own), squeeze(counts[own]))
+                                    for own in parts], columns=["block", "shard", "words", "numbers", "counts"])
+
+    def merge(frame: pd.DataFrame) -> pd.DataFrame:
+        shard, parts = int(frame["shard"].iloc[0]), [_unpack_words(part) for part in frame["words"]]
+        index, words = pd.factorize(np.array([word for part in parts for word in part], object))
+        totals = np.zeros(len(words), np.uint64)
+        np.add.at(totals, index, np.concatenate([unsqueeze(part) for part in frame["counts"]]))
+        often = totals >= least
+        names = np.where(often, (np.cumsum(often) - 1) * shards + shard + 1, 0)
+        rows = [("", shard, _pack_words(words[often]), b"", squeeze(names[often]), squeeze(totals[often]))] if often.any() else []
+        for row, own in zip(frame.itertuples(), np.split(index, np.cumsum([len(part) for part in parts])[:-1])):
+            known = often[own]
+            if known.any():
+                rows.append((row.block, shard, b"", squeeze(unsqueeze(row.numbers)[known]), squeeze(names[own[known]]), b""))
+        return pd.DataFrame(rows, columns=["block", "shard", "words", "numbers", "names", "counts"])
+
+    return blocks.select("block", "vocabulary", "tokens").mapInPandas(
+        ask, "block string, shard long, words binary, numbers binary, counts binary").groupBy("shard").applyInPandas(
+        merge, "block string, shard long, words binary, numbers binary, names binary, counts binary")
+
+
+def read_words(found: DataFrame) -> DataFrame:
+    """``name``, ``lang``, ``word`` and ``f`` of frequent words."""
+
+    def each(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                parts = [word.decode().rpartition(" ") for word in _unpack_words(row.words)]
+                yield pd.DataFrame({"name": unsqueeze(row.names), "lang": [part[0] for part in parts],
+                                    "word": [part[2] for part in parts], "f": unsqueeze(row.counts)})
+
+    return found.where("block = ''").mapInPandas(each, "name long, lang string, word string, f long")
 
 
 def _compact(words: np.ndarray, names: np.ndarray, size: int) -> tuple[bytes, bytes, int]:
@@ -153,23 +181,21 @@ def _compact(words: np.ndarray, names: np.ndarray, size: int) -> tuple[bytes, by
 NAMED = "block string, words binary, names binary, size long"
 
 
-def name_words(blocks: DataFrame, asked: DataFrame, words: DataFrame) -> DataFrame:
-    """Blocks with the names of frequent words instead of their own numbers."""
-    known = asked.select("block", "number", "lang", "word").join(bounded_broadcast(words), ["lang", "word"])
-    known = known.groupBy("block").agg(F.collect_list("number").alias("numbers"), F.collect_list("name").alias("known"))
+def name_words(blocks: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks with the names of frequent words instead of their own numbers, without those that have none."""
 
-    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                tokens = unsqueeze(batch["tokens"][row].as_py()).astype(np.int64)
-                table = np.zeros(int(tokens.max(initial=0)) + 1, np.uint64)
-                table[batch["numbers"][row].values.to_numpy()] = batch["known"][row].values.to_numpy()
-                words = table[tokens]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([value]) for value in (batch["block"][row].as_py(), *_compact(words, words, 1))],
-                    ["block", "words", "names", "size"])
+    def attach(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(frame) and len(answers):
+            tokens = unsqueeze(frame["tokens"].iloc[0]).astype(np.int64)
+            table = np.zeros(int(tokens.max()) + 1, np.uint64)
+            for row in answers.itertuples():
+                table[unsqueeze(row.numbers).astype(np.int64)] = unsqueeze(row.names)
+            rows.append((frame["block"].iloc[0], *_compact(table[tokens], table[tokens], 1)))
+        return pd.DataFrame(rows, columns=["block", "words", "names", "size"])
 
-    return blocks.select("block", "tokens").join(known, "block").mapInArrow(each, NAMED)
+    return blocks.select("block", "tokens").groupBy("block").cogroup(
+        found.where("block != ''").select("block", "numbers", "names").groupBy("block")).applyInPandas(attach, NAMED)
 
 
 def longer_keys(words: np.ndarray, names: np.ndarray, size: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -250,10 +276,13 @@ def read_filters(found: DataFrame, width: int, bits: int) -> DataFrame:
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase``, ``words`` (how many) and ``f`` of word sequences that occur ``least`` times or more; all words by ``lang``."""
     blocks = materialize(pack_blocks(docs), "phrase-blocks")
-    asked = materialize(block_words(blocks), "block-words")
-    spoken = materialize(asked.groupBy("lang").agg(F.sum("n").alias("n")), "language-sizes")
-    words, width = frequent_words(asked, least)
-    named = materialize(name_words(blocks, asked, words), "named-words")
+    spoken = blocks.select(F.explode(F.arrays_zip("languages", "spoken")).alias("part")).groupBy(
+        F.col("part.languages").alias("lang")).agg(F.sum("part.spoken").alias("n"))
+    shards = 8 + (blocks.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS
+    found = materialize(merge_words(blocks, shards, least), "merged-words")
+    words = materialize(read_words(found), "frequent-words")
+    width = (words.agg(F.max("name")).first()[0] or 0) + 1
+    named = materialize(name_words(blocks, found), "named-words")
     phrases = [words.select("name", "lang", F.col("word").alias("phrase"), "f")]
     last_words, names = words.select(F.col("name").alias("last"), "word"), width
     for size in range(1, longest):
@@ -270,7 +299,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
         if size + 1 < longest:
             named = materialize(name_longer(named, found.where("block != ''"), size, width, bits), "named-phrases")
     rows = [part.select("lang", "phrase", F.lit(size).alias("words"), "f") for size, part in enumerate(phrases, 1)]
-    return materialize(reduce(DataFrame.union, rows), "frequent-phrases"), spoken
+    return materialize(reduce(DataFrame.union, rows), "frequent-phrases"), materialize(spoken, "language-sizes")
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = PHRASES, longest: int = LONGEST) -> DataFrame:
