@@ -16,7 +16,7 @@ from rollcall.session import new_scratch_folder
 
 # Text handed to one step of a Python worker, so that its word lists stay small
 # however long an Arrow batch is. A single longer text forms a step of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

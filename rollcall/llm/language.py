@@ -25,7 +25,7 @@ SAMPLE_DOCUMENTS = 3_000
 LEAST_DOCUMENTS = 200
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 UNDETERMINED = "und"
 TEST_FOLDS, TEST_FOLD = 4, 2
 

@@ -31,6 +31,8 @@ from rollcall.llm.common import chunks, materialize, read_table, text_bytes
 
 WINDOW = 100
 GRAM = 32
+# Text in one block, about.
+BLOCK_BYTES = 4 << 20
 # Text whose stretches are compared in one group, about.
 GROUP_BYTES = 10 << 20
 # Differing stretches of one hash that a block compares by their text; if it holds more, their windows are sent on singly,
@@ -155,7 +157,7 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
     """Whole texts as UTF-8, some megabytes to a row; a null text is empty."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", BLOCK_BYTES):
             texts = text_bytes(batch, "text")
             yield pa.RecordBatch.from_pydict({
                 "block": [uuid.uuid4().hex], "doc_ids": [batch["doc_id"].to_pylist()], "lengths": [list(map(len, texts))],
