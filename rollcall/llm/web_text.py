@@ -64,8 +64,10 @@ def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
     """Whether an element never holds the article, and whether it only looks so."""
     if tag in ARTICLE or tag in ("html", "body"):
         return False, False
-    names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower() if attributes else ""
-    return (tag in BOILERPLATE or bool(attributes and HIDDEN.search(attributes)),
+    if not attributes:
+        return tag in BOILERPLATE, tag == "form"
+    names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower()
+    return (tag in BOILERPLATE or bool(HIDDEN.search(attributes)),
             tag == "form" or bool(NAMES.intersection(re.split(r"[^a-z]+", names))))
 
 

@@ -115,9 +115,10 @@ def test_malformed_pages_take_linear_time():
     for page in ("<a" * 500_000, "<a<a<!" * 200_000 + ">", "<a x='" * 200_000, "<a x=\"'" * 100_000 + ">", "</b>" * 100_000,
                  "<div>" * 100_000 + "x" + "</b>" * 100_000, "<div>x" * 50_000 + "</div>" * 50_000, "<!--" * 300_000,
                  "<p>" * 100_000, "<script>" * 100_000, "<![" * 300_000):
-        start = time.perf_counter()
+        # CPU time, so that other work on the machine does not count.
+        start = time.process_time()
         web_text.Page(page).main_text([1])
-        assert time.perf_counter() - start < 2, page[:20]
+        assert time.process_time() - start < 2, page[:20]
 
 
 def test_odd_markup():
