@@ -128,6 +128,20 @@ def test_odd_markup():
     assert text("One<script>two > three") == "One" and text("") == ""
 
 
+def test_adverts_that_vary_are_found_by_their_slot(spark):
+    # Made-up pages that name nothing: an advert from a pool of six, a menu of varying length, and stories of one structure.
+    rows = [(i, f"http://c.example/{i}", f"<body><ul>{'<li>Go</li>' * (i % 3 + 1)}</ul><div>Buy number {i % 6}</div>"
+             f"<div><h2>Story {i}</h2><p>What happened on day {i} was this.</p></div><div>Only {i}</div></body>") for i in range(18)]
+    # Copies of one page do not make its parts a template.
+    copied = "<body><div><p>A copied story, told in full</p></div><div>Its end</div></body>"
+    rows += [(100 + i, "http://d.example/", copied) for i in range(30)]
+    found = {row.page_id: row.text for row in web_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[100] == "A copied story, told in full\nIts end"
+    for i in range(18):
+        assert found[i].startswith(f"Story {i}\nWhat happened on day {i} was this.") and "Buy" not in found[i]
+
+
 def test_page_text_without_templates_and_other_parts(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header><nav><a>Home</a></nav>
         <div class="ad">Buy &amp; go</div><article><h1>Head &amp;  line</h1><p><b>One<br>two<p>Three &lt;3&#33;<aside>See also</aside>
