@@ -28,7 +28,9 @@ from rollcall.llm.common import chunks, fold, materialize, read_table, squeeze,
 
 BLOCK_BYTES = 12 << 20
 # Keys counted in one group, about.
-GROUP_KEYS = 1 << 21
+GROUP_KEYS = 1 << 20
+# Tokens whose estimates are worked out at once.
+STEP_TOKENS = 1 << 18
 # Bytes sent of the hashes of words and of pairs. The group, which stands for the upper bits, tells pairs apart, too.
 KEY_BYTES = (8, 5)
 SMOOTHING = 0.5
@@ -83,6 +85,8 @@ class Keys:
         before = np.concatenate([[0], tokens[:-1]])
         trained = np.repeat(~held_out, lengths)
         pairs, self.pair_of = np.unique(before * len(words) + tokens, return_inverse=True)
+        self.pair_of = self.pair_of.astype("<u4")
+        del before
         left, right = np.divmod(pairs, len(words))
         self.word_of = tokens
         mixed = (words[left] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[right] + (words[left] >> np.uint64(29)))
@@ -187,13 +191,15 @@ def held_out_cells(counted: DataFrame, tokens: int, end_count: int) -> DataFrame
         for frame in frames:
             for row in frame.itertuples():
                 block = Estimates(row, end_count)
-                trained = np.repeat(~block.held_out, block.lengths)
-                context = block.contexts[trained] - 1
-                pair = (block.pairs[trained] - 1) / np.maximum(context, 1)
-                word = (block.words[trained] - 1) / max(tokens - 1, 1)
-                cells = (frequency_bucket(context) * LEVELS + _level(pair)) * LEVELS + _level(word)
-                found, n = np.unique(cells, return_counts=True)
-                yield pd.DataFrame({"cell": found, "n": n})
+                trained = np.flatnonzero(np.repeat(~block.held_out, block.lengths))
+                for start in range(0, len(trained), STEP_TOKENS):
+                    own = trained[start:start + STEP_TOKENS]
+                    context = block.contexts[own] - 1
+                    pair = (block.pairs[own] - 1) / np.maximum(context, 1)
+                    word = (block.words[own] - 1) / max(tokens - 1, 1)
+                    cells = (frequency_bucket(context) * LEVELS + _level(pair)) * LEVELS + _level(word)
+                    found, n = np.unique(cells, return_counts=True)
+                    yield pd.DataFrame({"cell": found, "n": n})
 
     return counted.mapInPandas(each, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
 
@@ -237,9 +243,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples():
                 block = Estimates(row, end_count)
-                mix = weights[frequency_bucket(block.contexts)]
-                likely = (mix[:, 0] * block.pairs / np.maximum(block.contexts, 1)
-                          + mix[:, 1] * block.words / max(tokens, 1) + mix[:, 2] / (types + 1))
+                likely = np.empty(len(block.words))
+                for start in range(0, len(likely), STEP_TOKENS):
+                    own = slice(start, start + STEP_TOKENS)
+                    mix = weights[frequency_bucket(block.contexts[own])]
+                    likely[own] = (mix[:, 0] * block.pairs[own] / np.maximum(block.contexts[own], 1)
+                                   + mix[:, 1] * block.words[own] / max(tokens, 1) + mix[:, 2] / (types + 1))
                 base = (block.words + SMOOTHING) / (tokens + SMOOTHING * (types + 1))
                 starts = np.cumsum(block.lengths) - block.lengths
                 yield pd.DataFrame({
