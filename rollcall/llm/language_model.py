@@ -74,26 +74,44 @@ def pack_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out")).mapInArrow(each, BLOCK)
 
 
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and for each value its place among them; in about half the memory ``np.unique`` takes."""
+    order = np.argsort(values)
+    values = values[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    places = np.empty(len(values), "<u4")
+    places[order] = np.cumsum(first, dtype="<u4") - np.uint32(1)
+    return values[first], places
+
+
 class Keys:
     """A block's distinct words and word pairs with the groups that count them, always in the same order."""
 
     def __init__(self, vocabulary: bytes, tokens: bytes, lengths: np.ndarray, held_out: np.ndarray, groups: int) -> None:
         vocabulary = zstandard.ZstdDecompressor().decompress(vocabulary).split(b"\n")
         words = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), "<u8", len(vocabulary))
-        tokens = unsqueeze(tokens).astype(np.int64)
+        tokens = unsqueeze(tokens).astype("<u4")
         # The first word of a text follows an end, as if the texts stood in a row.
-        before = np.concatenate([[0], tokens[:-1]])
-        trained = np.repeat(~held_out, lengths)
-        pairs, self.pair_of = np.unique(before * len(words) + tokens, return_inverse=True)
-        self.pair_of = self.pair_of.astype("<u4")
-        del before
-        left, right = np.divmod(pairs, len(words))
+        pairs = np.zeros(len(tokens), "<u8")
+        pairs[1:] = tokens[:-1]
+        pairs *= np.uint64(len(words))
+        pairs += tokens
+        pairs, self.pair_of = number_distinct(pairs)
         self.word_of = tokens
-        mixed = (words[left] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[right] + (words[left] >> np.uint64(29)))
+        trained = np.repeat(~held_out, lengths)
+        left = words[pairs // np.uint64(len(words))]
+        pairs %= np.uint64(len(words))
+        mixed = words[pairs]
+        del pairs
+        mixed += left >> np.uint64(29)
+        left *= np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= left
+        del left
         mixed *= np.uint64(0xBF58476D1CE4E5B9)
         self.parts = []
         for kind, keys, index in ((0, words, tokens), (1, mixed ^ (mixed >> np.uint64(32)), self.pair_of)):
-            group = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+            group = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype("<u4")
             order = np.argsort(group, kind="stable")
             self.parts.append((kind, keys, np.bincount(index[trained], minlength=len(keys)), order, group))
 
