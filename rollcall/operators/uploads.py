@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import trim_space
 from rollcall.functions.times import is_zero_time, seconds_between, utc_date, utc_hour
+from rollcall.operators.joins import bounded_broadcast
+from rollcall.operators.keys import materialize
 from rollcall.operators.reports import distinct_estimate
 from rollcall.operators.roster import roster_cards
 
@@ -42,6 +44,21 @@ def duplicate_session_uploads(prepared: DataFrame) -> DataFrame:
     )
 
 
+def repeated_uploads(prepared: DataFrame) -> DataFrame:
+    """Accepted uploads whose content an upload with a lower ``first_request_id`` already had.
+
+    Content is compared as in :func:`duplicate_session_uploads`, by its SHA-256. Only digests and ids move, and the
+    lowest id of a content is a partial aggregation, so one sent by very many requests costs no more than others.
+    """
+    content = F.to_json(F.struct(
+        "room", "source", F.unix_micros("started_at").alias("start"), F.unix_micros("finished_at").alias("end"),
+        F.transform("scans", lambda s: F.struct(s["card_uid"], F.unix_micros(s["scanned_at"]))).alias("scans")))
+    digests = materialize(accepted(prepared).select("request_id", F.sha2(content, 256).alias("digest")))
+    shared = digests.groupBy("digest").agg(F.min("request_id").alias("first_request_id"), F.count(F.lit(1)).alias("copies"))
+    first = materialize(shared.where("copies > 1").drop("copies"))
+    return digests.join(bounded_broadcast(first), "digest").where("request_id > first_request_id").drop("digest")
+
+
 def upload_delays(prepared: DataFrame) -> DataFrame:
     """Accepted uploads with delay_s = received_at - finished_at in seconds."""
     return accepted(prepared).select(

@@ -211,6 +211,7 @@ class ReplayLoad:
     students: DataFrame
     sessions: DataFrame
     events: DataFrame
+    registered: DataFrame  # card_uid, student_id and request_id of every created registration
     last_ids: dict[str, int]
 
 
@@ -237,5 +238,6 @@ def load_replay(prepared_sessions: DataFrame, prepared_students: DataFrame, stud
     return ReplayLoad(outcomes=session_rows.unionByName(student_rows),
                       students=st.students.drop("request_id"),
                       sessions=se.sessions, events=events,
+                      registered=st.students.select("card_uid", F.col("id").alias("student_id"), "request_id"),
                       last_ids={"student": st.last_student_id, "attendance_session": se.last_session_id,
                                 "attendance_event": last_event})

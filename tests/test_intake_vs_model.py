@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import model
 from rollcall.plans import intake_queries as Q
+from rollcall.plans.corrections import correct_attendance
 from rollcall.plans.loads import new_rows, open_store
 
 NOW = model.parse_time(Q.LOAD_TIME)
@@ -136,6 +137,23 @@ def test_register_students_and_roster(spark, root, scratch):
     assert rows == sorted(new_students)
 
 
+def _instants_as_micros(df):
+    """Rows in order, with instants as microseconds, since Python's own dates cannot hold all of them."""
+    columns = (F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in df.dtypes)
+    return sorted(tuple(row) for row in df.select(*columns).collect())
+
+
+def test_tables_after_each_load(spark, root, scratch):
+    _, _, sessions, events = _model(root, sessions_only=True)
+    assert _instants_as_micros(Q.sessions_after_ingest(spark, root, store=scratch + "/a")) == sorted(sessions)
+    assert _instants_as_micros(Q.events_after_ingest(spark, root, store=scratch + "/b")) == sorted(events)
+    _, new_students, _, _ = _model(root, students_only=True)
+    stored = duckdb.sql(f"""SELECT id, full_name, course, group_name, card_uid, epoch_us(created_at)
+                            FROM read_parquet('{root}/student.parquet')""").fetchall()
+    got = Q.roster_after_registration(spark, root, store=scratch + "/c")
+    assert _instants_as_micros(got) == sorted([*stored, *new_students])
+
+
 def test_replay_intake(spark, root, scratch):
     outcomes, new_students, sessions, events = _model(root)
     got = {r.request_id: r for r in Q.replay_intake(spark, root, store=scratch).collect()}
@@ -193,3 +211,32 @@ def test_response_bodies(spark, root):
             assert body.startswith('{"data":{"session_id":')
         else:
             assert body == '{"status":"created"}\n'
+
+
+def test_correct_attendance(spark, root, scratch):
+    outcomes, new_students, sessions, events = _model(root)
+    holders = model.roster_holders([*_stored(root)[0], *((row[0], row[4]) for row in new_students)])
+    first, expected, credited = {}, set(), []
+    for rid, _, body in sorted(model.distinct_log(_log(root, "session_requests"))):
+        error, req = model.decide_session(body)
+        if error is None:
+            session, before = outcomes[rid]["session_id"], outcomes[rid]["saved_events"]
+            stays = first.setdefault((req["room"], req["source"], req["started_at"], req["finished_at"],
+                                      tuple(map(tuple, req["scans"]))), session)
+            found = [(session, holders[card], card, at) for card, at in req["scans"] if card in holders and stays == session]
+            credited += found
+            expected.add((session, rid, None if stays == session else stays, before, len(found)))
+    got = {tuple(r) for r in correct_attendance(spark, root, out=scratch + "/out").collect()}
+    assert got == expected
+
+    kept = set(first.values())
+    last_session, last_event = _stored(root)[2:]
+    con = duckdb.connect()
+    written = con.sql(f"SELECT id FROM read_parquet('{scratch}/out/attendance_session/*.parquet') WHERE id > {last_session}").fetchall()
+    assert sorted(i for i, in written) == sorted(kept)
+    rows = spark.read.parquet(f"{scratch}/out/attendance_event").where(F.col("id") > last_event).select(
+        "id", "session_id", "student_id", "card_uid", F.unix_micros("scanned_at")).collect()
+    assert sorted(tuple(r[1:]) for r in rows) == sorted(credited)
+    assert len({r.id for r in rows}) == len(rows)
+    assert {tuple(e[:5]) for e in events if e[1] in kept} <= {tuple(r) for r in rows}
+    assert spark.read.parquet(f"{scratch}/out/student").count() == len(_stored(root)[0]) + len(new_students)
