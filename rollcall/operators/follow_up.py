@@ -105,9 +105,11 @@ def scanned_together(events: DataFrame, sessions: DataFrame, seconds: int = 10,
 
     ``shared_sessions`` counts the sessions in which both were scanned at all. A student's scans are reduced to the first and
     last in every stretch of ``seconds``, so students are only paired within a stretch and with the one after it,
-    however often they are scanned.
+    however often they are scanned. Copies of an event change neither, so they need not be dropped first.
     """
-    real = events_with_sessions(events, sessions).where(~is_zero_time(F.col("scanned_at")) & F.col("student_id").isNotNull())
+    known = sessions.select(F.col("id").alias("session_id")).where(F.col("session_id").isNotNull())
+    real = events.where(~is_zero_time(F.col("scanned_at")) & F.col("student_id").isNotNull()).join(
+        bounded_broadcast(known, upper_bound=sessions), "session_id", "left_semi")
     width = seconds * 1_000_000
     micros = F.unix_micros("scanned_at")
     scans = materialize(real.groupBy("session_id", "student_id", floor_div(micros, width).alias("stretch")).agg(
@@ -120,9 +122,25 @@ def scanned_together(events: DataFrame, sessions: DataFrame, seconds: int = 10,
     close = met.select("session_id", F.least("one", "student_id").alias("student_a"), F.greatest("one", "student_id").alias("student_b"))
     pairs = materialize(close.distinct().groupBy("student_a", "student_b").agg(
         F.count(F.lit(1)).alias("close_sessions")).where(F.col("close_sessions") >= least_sessions))
-    present = scans.select("session_id", "student_id").distinct()
-    shared = pairs.join(present.withColumnRenamed("student_id", "student_a"), "student_a").join(
-        present.withColumnRenamed("student_id", "student_b"), ["student_b", "session_id"])
+    either = materialize(pairs.select(F.explode(F.array("student_a", "student_b")).alias("student_id")).distinct())
+    visits = materialize(scans.join(bounded_broadcast(either), "student_id", "left_semi").select("student_id", "session_id").distinct())
+    return _shared_sessions(pairs, visits)
+
+
+def _shared_sessions(pairs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add ``shared_sessions`` to each pair: the sessions that both students visited.
+
+    Only the sessions of the student with fewer of them are looked up among the other's, so a card scanned in almost
+    every session costs no more than its partners' sessions.
+    """
+    visited = visits.groupBy("student_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = pairs.join(visited.select(F.col("student_id").alias("student_a"), F.col("n").alias("n_a")), "student_a").join(
+        visited.select(F.col("student_id").alias("student_b"), F.col("n").alias("n_b")), "student_b")
+    fewer = F.col("n_a") <= F.col("n_b")
+    looked_up = sized.select(
+        "student_a", "student_b", "close_sessions", F.when(fewer, F.col("student_a")).otherwise(F.col("student_b")).alias("student_id"),
+        F.when(fewer, F.col("student_b")).otherwise(F.col("student_a")).alias("other")).join(visits, "student_id").drop("student_id")
+    shared = looked_up.join(visits.withColumnRenamed("student_id", "other"), ["other", "session_id"])
     return shared.groupBy("student_a", "student_b", "close_sessions").agg(F.count(F.lit(1)).alias("shared_sessions"))
 
 

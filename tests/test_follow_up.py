@@ -163,3 +163,24 @@ def test_students_scanned_together(spark):
     sessions, events, _ = _frames(spark, [(i, "a", LATE) for i in (1, 2, 3, 4)], events + events[:3])
     # 6 comes half a second too late after 4, 7 is close to 5 in two sessions only, and session 9 does not exist.
     assert [tuple(r) for r in follow_up.scanned_together(events, sessions).collect()] == [(4, 5, 3, 4)]
+
+
+def _join_rows(node) -> int:
+    """The most rows that any join of an executed plan returned."""
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    if node.nodeName() == "AdaptiveSparkPlan":
+        children = [node.executedPlan()]
+    elif node.nodeName().endswith("QueryStage"):
+        children = [node.plan()]
+    own = node.metrics().apply("numOutputRows").value() if "Join" in node.nodeName() else 0
+    return max([own, *map(_join_rows, children)])
+
+
+def test_a_card_in_every_session_is_not_looked_up_in_each(spark):
+    # Student 1 is scanned in all 200 sessions, right before each of 40 others in three sessions of their own.
+    sessions, events, _ = _frames(spark, [(i, "a", LATE) for i in range(200)], [
+        (i, *scan) for i, scan in enumerate(
+            [(s, 1, LATE) for s in range(200)] + [(s, 2 + s // 3, LATE + timedelta(seconds=5)) for s in range(120)])])
+    found = follow_up.scanned_together(events, sessions)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, other, 3, 3) for other in range(2, 42)]
+    assert 0 < _join_rows(found._jdf.queryExecution().executedPlan()) <= 200
