@@ -1,4 +1,4 @@
-"""Join helpers that broadcast a side only when its size is proven small."""
+"""Join helpers: broadcast a side only when its size is proven small, and deal large tables to enough tasks."""
 
 from __future__ import annotations
 
@@ -16,6 +16,17 @@ BROADCAST_ROW_LIMIT = 1_000_000
 # The same bound for sides that carry free text such as names.
 WIDE_BROADCAST_ROW_LIMIT = 200_000
 
+# Rows that one task should group or sort at once: about 100 MB of narrow rows.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks ``df`` needs for each to hold about ``ROWS_PER_TASK`` rows; at least one per core.
+
+    The count is cheap for a stored table, whose files know their row counts.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows; reads at most ``rows + 1``."""

@@ -14,22 +14,39 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import (
     MICROS_PER_DAY, floor_div, iso_week_start, is_zero_time, month_start, seconds_between, utc_date,
 )
-from rollcall.operators.joins import bounded_broadcast
+from rollcall.operators import joins
+from rollcall.operators.joins import bounded_broadcast, has_at_most, tasks_for
+from rollcall.operators.keys import materialize
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id; repeated rows of an id are copies."""
-    return events.dropDuplicates(["id"])
+def distinct_events(events: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per event id; repeated rows of an id are copies.
 
+    Copies share their session, so they meet by session where it is given: what follows can then group by session
+    without moving the rows again. A session is one upload of limited size, so none is too large for a task, and the number
+    of tasks follows the number of events.
+    """
+    keys = [c for c in ("session_id", "id") if c in events.columns]
+    return events.repartition(tasks or tasks_for(events), keys[0]).dropDuplicates(keys)
 
-def events_with_sessions(events: DataFrame, sessions: DataFrame, *session_cols: str) -> DataFrame:
-    """Distinct events whose session exists, with the named session columns.
+
+def join_sessions(rows: DataFrame, sessions: DataFrame, tasks: int, *session_cols: str) -> DataFrame:
+    """Keep rows whose session exists, adding the named session columns.
 
     Session ids are unique in the stored table, so the join adds no rows; the
-    session side is broadcast only when its size is proven small.
+    session side is broadcast only when its size is proven small. Otherwise both
+    sides are dealt to ``tasks`` by session, which moves no rows that already are.
     """
     s = sessions.where(F.col("id").isNotNull()).select(F.col("id").alias("session_id"), *session_cols)
-    return distinct_events(events).join(bounded_broadcast(s, upper_bound=sessions), "session_id", "inner")
+    if has_at_most(sessions, joins.BROADCAST_ROW_LIMIT):
+        return rows.join(F.broadcast(s), "session_id")
+    return rows.repartition(tasks, "session_id").join(s.repartition(tasks, "session_id"), "session_id")
+
+
+def events_with_sessions(events: DataFrame, sessions: DataFrame, *session_cols: str) -> DataFrame:
+    """Distinct events whose session exists, with the named session columns."""
+    tasks = tasks_for(events)
+    return join_sessions(distinct_events(events, tasks), sessions, tasks, *session_cols)
 
 
 def existing_students(events: DataFrame, students: DataFrame, *student_cols: str) -> DataFrame:
@@ -38,6 +55,28 @@ def existing_students(events: DataFrame, students: DataFrame, *student_cols: str
     return events.join(bounded_broadcast(st, upper_bound=students), "student_id", "inner")
 
 
+def without_unknown_students(events: DataFrame, students: DataFrame, tasks: int) -> DataFrame:
+    """Keep events whose student exists.
+
+    A roster too large to broadcast is compared once with the distinct students scanned. Usually few of them are unknown, and
+    only those are looked up, so the events stay where they are and a card with very many scans is not gathered in one task.
+    """
+    roster = students.select(F.col("id").alias("student_id"))
+    if has_at_most(students, joins.BROADCAST_ROW_LIMIT):
+        return events.join(F.broadcast(roster), "student_id", "left_semi")
+    scanned = events.select("session_id", "student_id").repartition(tasks, "session_id").select("student_id").distinct()
+    unknown = materialize(scanned.join(roster, "student_id", "left_anti"))
+    return events.where(F.col("student_id").isNotNull()).join(bounded_broadcast(unknown), "student_id", "left_anti")
+
+
+def _with_students(totals: DataFrame, scans: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Add the distinct ``students`` of ``scans`` per ``keys`` to ``totals``, which has one row for the same keys."""
+    people = scans.select(*keys, "student_id").repartition(tasks, *keys, "student_id").distinct().groupBy(*keys).agg(
+        F.count("student_id").alias("students"))
+    both = totals.unionByName(people, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ["students", *totals.drop(*keys).columns]))
+
+
 def _non_zero(c):
     return F.when(~is_zero_time(c), c)
 
@@ -121,12 +160,14 @@ def presence_per_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def daily_active_students(events: DataFrame, sessions: DataFrame, students: DataFrame) -> DataFrame:
-    ev = existing_students(events_with_sessions(events, sessions, "started_at", "room"), students)
-    return ev.groupBy(utc_date(F.col("started_at")).alias("day")).agg(
-        F.countDistinct("student_id").alias("students"),
-        F.countDistinct("session_id").alias("sessions"),
-        F.countDistinct("room").alias("rooms"),
-        F.count(F.lit(1)).alias("events"))
+    """Events are counted per session before they meet the sessions; only students need all scans of a day together."""
+    tasks, day = tasks_for(events), utc_date(F.col("started_at")).alias("day")
+    known = without_unknown_students(events, students, tasks)
+    per_session = distinct_events(known, tasks).groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
+    totals = join_sessions(per_session, sessions, tasks, "started_at", "room").groupBy(day).agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("room").alias("rooms"), F.sum("events").alias("events"))
+    scans = join_sessions(known.select("session_id", "student_id"), sessions, tasks, "started_at")
+    return _with_students(totals, scans.select(day, "student_id"), tasks, "day")
 
 
 def group_daily_attendance(students: DataFrame, events: DataFrame, sessions: DataFrame) -> DataFrame:

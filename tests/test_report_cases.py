@@ -6,9 +6,12 @@ came, one scan was stored twice and one belongs to a session that is gone.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.operators import joins
 from rollcall.plans import intake_queries, report_queries
 from rollcall.sources import tables
 
@@ -104,3 +107,16 @@ def test_report_rows(spark, root, name):
     df = query(spark, root)
     shown = df.select(*(F.col(c).cast("string") if kind in ("timestamp", "date") else F.col(c) for c, kind in df.dtypes))
     assert sorted(map(tuple, shown.collect()), key=repr) == sorted(map(tuple, EXPECTED[name]), key=repr)
+
+
+@pytest.mark.parametrize("name", ["daily_active_students"])
+def test_tasks_follow_the_number_of_events(spark, root, name, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    plan = getattr(report_queries, name)(spark, root)._jdf.queryExecution().toString()
+    assert re.search(rf"hashpartitioning\(session_id#\d+L, {len(EVENTS)}\)", plan)
+
+
+@pytest.mark.parametrize("name", ["daily_active_students", "group_daily_attendance", "source_daily_activity", "student_attendance"])
+def test_report_rows_without_broadcasts(spark, root, name, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    test_report_rows(spark, root, name)
