@@ -179,11 +179,14 @@ def group_daily_attendance(students: DataFrame, events: DataFrame, sessions: Dat
 
 
 def source_daily_activity(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    ev = events_with_sessions(events, sessions, "source").where(~is_zero_time(F.col("scanned_at")))
-    return ev.groupBy("source", utc_date(F.col("scanned_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("student_id").alias("students"),
-        F.countDistinct("session_id").alias("sessions"))
+    """Events are counted per session and day before they meet the sessions, as in :func:`daily_active_students`."""
+    tasks, day = tasks_for(events), utc_date(F.col("scanned_at")).alias("day")
+    real = events.where(~is_zero_time(F.col("scanned_at")))
+    per_session = distinct_events(real, tasks).groupBy("session_id", day).agg(F.count(F.lit(1)).alias("events"))
+    totals = join_sessions(per_session, sessions, tasks, "source").groupBy("source", "day").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("sessions"))
+    scans = join_sessions(real.select("session_id", "student_id", day), sessions, tasks, "source")
+    return _with_students(totals, scans, tasks, "source", "day").select("source", "day", "events", "students", "sessions")
 
 
 def distinct_estimate(c: str, lg_k: int = 14):

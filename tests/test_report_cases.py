@@ -109,7 +109,7 @@ def test_report_rows(spark, root, name):
     assert sorted(map(tuple, shown.collect()), key=repr) == sorted(map(tuple, EXPECTED[name]), key=repr)
 
 
-@pytest.mark.parametrize("name", ["daily_active_students"])
+@pytest.mark.parametrize("name", ["daily_active_students", "source_daily_activity"])
 def test_tasks_follow_the_number_of_events(spark, root, name, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
     plan = getattr(report_queries, name)(spark, root)._jdf.queryExecution().toString()
