@@ -165,7 +165,7 @@ def daily_active_students(events: DataFrame, sessions: DataFrame, students: Data
     known = without_unknown_students(events, students, tasks)
     per_session = distinct_events(known, tasks).groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
     totals = join_sessions(per_session, sessions, tasks, "started_at", "room").groupBy(day).agg(
-        F.count(F.lit(1)).alias("sessions"), F.countDistinct("room").alias("rooms"), F.sum("events").alias("events"))
+        F.countDistinct("session_id").alias("sessions"), F.countDistinct("room").alias("rooms"), F.sum("events").alias("events"))
     scans = join_sessions(known.select("session_id", "student_id"), sessions, tasks, "started_at")
     return _with_students(totals, scans.select(day, "student_id"), tasks, "day")
 
@@ -184,7 +184,7 @@ def source_daily_activity(events: DataFrame, sessions: DataFrame) -> DataFrame:
     real = events.where(~is_zero_time(F.col("scanned_at")))
     per_session = distinct_events(real, tasks).groupBy("session_id", day).agg(F.count(F.lit(1)).alias("events"))
     totals = join_sessions(per_session, sessions, tasks, "source").groupBy("source", "day").agg(
-        F.sum("events").alias("events"), F.count(F.lit(1)).alias("sessions"))
+        F.sum("events").alias("events"), F.countDistinct("session_id").alias("sessions"))
     scans = join_sessions(real.select("session_id", "student_id", day), sessions, tasks, "source")
     return _with_students(totals, scans, tasks, "source", "day").select("source", "day", "events", "students", "sessions")
 
